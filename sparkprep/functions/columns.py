@@ -60,3 +60,8 @@ def with_nan_as_null(df: DataFrame) -> DataFrame:
 def unpivot_rows(rows: dict[str, dict], key: str = "column_name") -> list[dict]:
     """Turn {column: {stat: value}} into a list of flat records."""
     return [{key: name, **stats} for name, stats in rows.items()]
+
+
+def strip(c: Column) -> Column:
+    """Remove leading and trailing white space (any Unicode white space)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
