@@ -346,3 +346,43 @@ __all__ = [
     "approx_distinct_counts", "missing_counts", "distinct_counts", "zero_counts",
     "FLOATING",
 ]
+
+
+def shapiro_weight_table(spark: SparkSession, sizes: Sequence[int] = range(3, 20)) -> DataFrame:
+    """``n, rank, a``: Shapiro-Wilk weights of the rank-th smallest of n
+    values, from Royston's approximation (a small table, one row per rank)."""
+    from sparkprep.functions.normality import shapiro_weights
+    rows = [(n, i + 1, a) for n in sizes for i, a in enumerate(shapiro_weights(n))]
+    return spark.createDataFrame(rows, "n int, rank int, a double")
+
+
+def shapiro_by_group(df: DataFrame, keys: Sequence[str], value: str,
+                     min_n: int = 3, max_n: int = 20) -> DataFrame:
+    """Shapiro-Wilk W, p-value and decision for every group with
+    ``min_n <= n < max_n`` values, all groups at once.
+
+    Group sizes come from a grouped count; only the small groups are ranked
+    (a window per group, so per-group work is bounded by ``max_n``), the
+    weights join from a broadcast table of at most a few hundred rows, and W
+    is a grouped sum.  Royston's p-value runs on the per-group results in
+    Arrow batches.
+    """
+    from pyspark.sql import Window
+    from sparkprep.functions.pvalues import shapiro_p
+
+    spark = _spark(df)
+    key_cols = [col(k) for k in keys]
+    x = as_double(df, value)
+    values = df.select(*key_cols, x.alias("__x")).where(F.col("__x").isNotNull())
+    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n")) \
+        .where((F.col("n") >= min_n) & (F.col("n") < max_n))
+    small = values.join(sizes, list(keys))
+    ranked = small.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("__x")))
+    weights = F.broadcast(shapiro_weight_table(spark, range(min_n, max_n)))
+    sums = ranked.join(weights, ["n", "rank"]).groupBy(*keys, "n").agg(
+        F.sum(F.col("a") * F.col("__x")).alias("num"), (F.var_pop("__x") * F.count(F.lit(1))).alias("ss"))
+    w = F.when(F.col("ss") > 0, F.least(F.col("num") * F.col("num") / F.col("ss"), F.lit(1.0)))
+
+    out = sums.select(*keys, "n", w.alias("w"))
+    out = out.withColumn("p_value", F.when(F.col("w").isNotNull(), shapiro_p(F.col("w"), F.col("n"))))
+    return out.withColumn("normal", F.coalesce(F.col("p_value") > ALPHA, F.lit(False)))
