@@ -322,8 +322,10 @@ def approx_column_quantiles(df: DataFrame, columns: Sequence[str],
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
-                           rsd: float = 0.01, threshold: float = 0.9) -> DataFrame:
-    """HyperLogLog++ distinct estimates for every column, in one pass."""
+                           rsd: float = 0.02, threshold: float = 0.9) -> DataFrame:
+    """HyperLogLog++ distinct estimates for every column, in one pass
+    (relative standard error ``rsd``; 0.02 keeps the sketch small enough
+    for generated code, where 0.01 runs several times slower)."""
     names = _columns(df, columns)
 
     def value(n):
