@@ -53,8 +53,12 @@ def k2_statistic(n: float, g1: float | None, g2: float | None) -> float | None:
 
 
 def k2_statistic_expr(n: Column, g1: Column, g2: Column) -> Column:
-    """The same statistic as a Spark expression (null where undefined)."""
-    n = n.cast("double")
+    """The same statistic as a Spark expression (null where undefined).
+
+    Sizes below 8 are replaced by null before any division, so the
+    expression never divides by zero under ANSI arithmetic.
+    """
+    n = F.when(n.cast("double") >= 8, n.cast("double"))
     y = g1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
     b = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
          / ((n - 2) * (n + 5) * (n + 7) * (n + 9)))
@@ -66,9 +70,9 @@ def k2_statistic_expr(n: Column, g1: Column, g2: Column) -> Column:
          * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
     a = 6.0 + (8.0 / s) * (2.0 / s + F.sqrt(1 + 4.0 / (s * s)))
     denom = 1 + x * F.sqrt(2.0 / (a - 4))
-    z2 = (1 - 2.0 / (9 * a) - F.cbrt((1 - 2.0 / a) / denom)) / F.sqrt(2.0 / (9 * a))
+    z2 = (1 - 2.0 / (9 * a) - F.cbrt(F.try_divide(F.lit(1) - 2.0 / a, denom))) / F.sqrt(2.0 / (9 * a))
     k2 = z1 * z1 + z2 * z2
-    return F.when((n >= 8) & (denom != 0) & ~F.isnan(k2), k2)
+    return F.when((denom != 0) & ~F.isnan(k2), k2)
 
 
 # Royston (1995) polynomial coefficients for the Shapiro-Wilk test, AS R94.
