@@ -69,6 +69,9 @@ def profile(df: DataFrame, columns: Sequence[str], *, quantiles: bool = True,
             exact: bool = True, small_sample: bool = True) -> dict[str, ColumnProfile]:
     """Moments, extremes, quartiles and (for n < 20) the values of each column.
 
+    Exact quartiles come from :func:`sparkprep.functions.quantiles.column_quantiles`,
+    which switches to a bounded-memory method for very large columns.
+
     Values are the non-null, non-NaN ones; ``rows`` counts every row.
     """
     if not columns:
@@ -86,12 +89,21 @@ def profile(df: DataFrame, columns: Sequence[str], *, quantiles: bool = True,
             F.skewness(x).alias(f"g1{i}"),
             F.kurtosis(x).alias(f"g2{i}"),
         ]
-        if quantiles:
+        if quantiles and not exact:
             exprs.append(_quantile_expr(x, QUARTILES, exact).alias(f"q{i}"))
     row = df.agg(*exprs).first()
+    if quantiles and exact:
+        from sparkprep.functions.quantiles import column_quantiles
+        qs = column_quantiles(df, {n: as_double(df, n) for n in columns}, QUARTILES,
+                              {n: row[f"n{i}"] for i, n in enumerate(columns)})
     out = {}
     for i, name in enumerate(columns):
-        q = row[f"q{i}"] if quantiles else None
+        if not quantiles:
+            q = None
+        elif exact:
+            q = qs[name]
+        else:
+            q = row[f"q{i}"]
         out[name] = ColumnProfile(
             name=name, n=row[f"n{i}"], rows=row["__rows"], mean=row[f"mean{i}"],
             std_pop=row[f"sdp{i}"], std_samp=row[f"sds{i}"], min=row[f"min{i}"],

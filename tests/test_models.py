@@ -163,3 +163,18 @@ def test_approx_results_within_bounds(spark, sf001):
     for c in df.columns:
         exact = pdf[c].nunique(dropna=True)
         assert abs(est[c] - exact) <= 0.15 * exact + 1, c
+
+
+def test_bracket_quantiles_are_exact(spark, sf001):
+    from pyspark.sql import functions as F
+    from sparkprep.functions.quantiles import column_quantiles, exact_quantiles
+    df = spark.read.parquet(os.path.join(sf001, "readings.parquet"))
+    x = F.when(F.isnan("power_kw"), None).otherwise(F.col("power_kw"))
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    ref = df.groupBy("sensor_id").agg(F.percentile(x, probs).alias("q")).collect()
+    got = {r.sensor_id: r.q for r in exact_quantiles(df, x, probs, ["sensor_id"], accuracy=20).collect()}
+    for r in ref:
+        assert np.allclose(got[r.sensor_id], r.q)
+    n = df.agg(F.count(x)).first()[0]
+    forced = column_quantiles(df, {"p": x}, probs, {"p": n}, limit=10)["p"]
+    assert np.allclose(forced, df.agg(F.percentile(x, probs)).first()[0])
