@@ -51,6 +51,12 @@ SPARSE_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, (count(*) - {_zero(c)}) / count(*) AS nonzero_share,"
     f" (count(*) - {_zero(c)}) / count(*) < 0.01 AS flagged FROM respondents" for c in RESPONDENT_COLUMNS)
 
+PRUNE_COLUMNS_SQL = "SELECT column_name, reason FROM (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count_if({_missing(c, RESPONDENT_DOUBLES)}) AS n_missing,"
+    f" CASE WHEN count(DISTINCT {_present(c) if c in RESPONDENT_DOUBLES else c}) > 0.9 * count(*)"
+    f" THEN 'high_cardinality' WHEN (count(*) - {_zero(c)}) / count(*) < 0.01 THEN 'sparse' END AS reason"
+    f" FROM respondents" for c in RESPONDENT_COLUMNS if c != "resp_id") + ") WHERE n_missing = 0 AND reason IS NOT NULL"
+
 VALUE_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM respondents WHERE {c} IS NOT NULL GROUP BY {c}"
     for c in ["gender", "education", "occupation", "region_code"])
@@ -291,6 +297,7 @@ ORACLES = {
     "incomplete_columns": INCOMPLETE_COLUMNS_SQL,
     "high_cardinality_columns": HIGH_CARDINALITY_COLUMNS_SQL,
     "sparse_columns": SPARSE_COLUMNS_SQL,
+    "prune_columns": PRUNE_COLUMNS_SQL,
     "value_counts": VALUE_COUNTS_SQL,
     "correlation_matrix": CORRELATION_MATRIX_SQL,
     "column_stats": COLUMN_STATS_SQL,

@@ -77,6 +77,18 @@ def high_cardinality_columns_job(spark, data_dir):
     return P.high_cardinality_columns(_respondents(spark, data_dir))
 
 
+def prune_columns_job(spark, data_dir):
+    """Drop near-unique or almost-always-zero survey columns among the
+    complete ones (resp_id protected); writes the pruned table, returns the
+    dropped columns with their reasons."""
+    df = _respondents(spark, data_dir)
+    _, missing = P.missing_counts(df)
+    complete = df.select(*[c for c in df.columns if missing[c] == 0])
+    pruned, log = P.prune_columns(complete, protect=["resp_id"])
+    _write(pruned, spark, "prune_columns")
+    return log
+
+
 def sparse_columns_job(spark, data_dir):
     """Survey columns whose non-zero share is below 1%."""
     return P.sparse_columns(_respondents(spark, data_dir))

@@ -388,3 +388,42 @@ def shapiro_by_group(df: DataFrame, keys: Sequence[str], value: str,
     out = sums.select(*keys, "n", w.alias("w"))
     out = out.withColumn("p_value", F.when(F.col("w").isNotNull(), shapiro_p(F.col("w"), F.col("n"))))
     return out.withColumn("normal", F.coalesce(F.col("p_value") > ALPHA, F.lit(False)))
+
+
+def prune_columns(df: DataFrame, protect: Sequence[str] = (), columns: Sequence[str] | None = None,
+                  cardinality: float = 0.9, sparsity: float = 0.01) -> tuple[DataFrame, DataFrame]:
+    """Drop checked columns that are near-unique or almost always zero.
+
+    Checked columns are ``columns`` (default all) minus ``protect``.  While
+    any checked column still holds a missing value nothing is dropped and
+    the log is empty.  A column that is both near-unique and sparse is
+    logged as ``high_cardinality``.  Returns (pruned table, log of
+    ``column_name, reason``).
+    """
+    check = [c for c in _columns(df, columns) if c not in set(protect)]
+    spark = _spark(df)
+    schema = "column_name string, reason string"
+    if not check:
+        return df, spark.createDataFrame([], schema)
+    exprs = [F.count(F.lit(1)).alias("__rows")]
+    for i, n in enumerate(check):
+        dtype = df.schema[n].dataType
+        exprs.append(F.count_if(present(df, n).isNull()).alias(f"m{i}"))
+        exprs.append(F.count_distinct(present(df, n)).alias(f"d{i}"))
+        if isinstance(dtype, T.BooleanType):
+            exprs.append(F.count_if(~col(n)).alias(f"z{i}"))
+        elif is_numeric(dtype):
+            exprs.append(F.count_if(col(n) == 0).alias(f"z{i}"))
+        else:
+            exprs.append(F.lit(0).cast("bigint").alias(f"z{i}"))
+    row = df.agg(*exprs).first()
+    rows = row["__rows"]
+    if any(row[f"m{i}"] for i in range(len(check))):
+        return df, spark.createDataFrame([], schema)
+    log = []
+    for i, n in enumerate(check):
+        high = row[f"d{i}"] > cardinality * rows
+        sparse = rows > 0 and (rows - row[f"z{i}"]) / rows < sparsity
+        if high or sparse:
+            log.append((n, "high_cardinality" if high else "sparse"))
+    return df.drop(*[n for n, _ in log]), spark.createDataFrame(log, schema)
