@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkprep.functions.columns import (FLOATING, as_double, col, is_numeric,
-                                         present)
+from sparkprep.functions.columns import as_double, col, is_numeric, present
 from sparkprep.functions.normality import (K2_CRITICAL, ALPHA, k2_statistic,
                                            shapiro_test)
 from sparkprep.functions.stats import mean_abs_deviation, profile
@@ -346,7 +345,7 @@ __all__ = [
     "column_stats", "normality_test", "correlation_matrix", "value_counts",
     "value_histogram", "density_curve", "box_summary", "approx_column_quantiles",
     "approx_distinct_counts", "missing_counts", "distinct_counts", "zero_counts",
-    "FLOATING",
+    "shapiro_by_group", "prune_columns",
 ]
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 
 from sparkprep.functions.normality import shapiro_test
 from sparkprep.jobs import series, tables, text as text_jobs
-from sparkprep.operators import forest, reduce, scale, stl
+from sparkprep.operators import forest, scale, stl
 
 
 def test_stl_parts_sum_and_recover_a_season():
