@@ -19,33 +19,32 @@ def catalog_root(spark: SparkSession) -> str:
 
 
 def write_catalog(spark: SparkSession, listing, cells) -> str:
-    """Write the catalog as a new run under the catalog folder; readers take
-    the latest run, so a rerun replaces the previous catalog without
-    deleting it."""
+    """Write the catalog as a new ``run=`` partition under the catalog
+    folder, and the file records laid out by class under ``files/run=``.
+    Readers take the latest run, so a rerun replaces the previous catalog
+    without deleting anything."""
     catalog = catalog_files(listing, cells)
-    run = f"run={time.strftime('%Y%m%dT%H%M%S')}-{os.urandom(3).hex()}"
-    root = os.path.join(catalog_root(spark), run)
-    catalog.write.mode("error").parquet(os.path.join(root, "catalog"))
-    written = spark.read.parquet(os.path.join(root, "catalog"))
-    lay_out_catalog(listing, written, os.path.join(root, "files"))
-    return root
+    run = f"{time.strftime('%Y%m%dT%H%M%S')}{time.time_ns() % 1_000_000_000:09d}-{os.urandom(3).hex()}"
+    root = catalog_root(spark)
+    path = os.path.join(root, "catalog", f"run={run}")
+    catalog.write.mode("error").parquet(path)
+    lay_out_catalog(listing, spark.read.parquet(path), os.path.join(root, "files", f"run={run}"))
+    return path
 
 
 def latest_catalog(spark: SparkSession, root: str | None = None):
-    """The most recent catalog written under ``root``."""
-    root = root or catalog_root(spark)
-    runs = sorted(p for p in os.listdir(root) if p.startswith("run=")) if os.path.isdir(root) else []
-    if not runs:
-        raise FileNotFoundError(f"no catalog under {root}")
-    return spark.read.parquet(os.path.join(root, runs[-1], "catalog"))
+    """The most recent catalog written under ``root`` (partition discovery
+    on ``run=``, so any file system works)."""
+    runs = spark.read.parquet(os.path.join(root or catalog_root(spark), "catalog"))
+    last = runs.agg(F.max("run")).first()[0]
+    return runs.where(F.col("run") == last).drop("run")
 
 
 def catalog_files_job(spark, data_dir):
     """Two-level catalog of the file drop, written with the files laid out by class."""
     listing = read_table(spark, data_dir, "file_listing")
     cells = read_table(spark, data_dir, "sheet_cells")
-    root = write_catalog(spark, listing, cells)
-    return spark.read.parquet(os.path.join(root, "catalog"))
+    return spark.read.parquet(write_catalog(spark, listing, cells))
 
 
 def type_sheet_cells_job(spark, data_dir):

@@ -131,3 +131,19 @@ def test_scaler_choice_follows_rules(spark, sf001):
         else:
             want = "minmax"
         assert got[c] == want, c
+
+
+def test_tfidf_matches_pandas(spark, sf001):
+    terms = text_jobs.terms(spark, sf001).toPandas()
+    n_docs = pd.read_parquet(os.path.join(sf001, "corpus.parquet")).doc_id.nunique()
+    t = terms.assign(t=terms.word.str.lower())
+    tf = t.groupby(["doc_id", "t"]).size().rename("tf").reset_index()
+    df = tf.groupby("t").size().rename("df")
+    tf = tf.join(df, on="t")
+    tf["w"] = tf.tf * (np.log((1 + n_docs) / (1 + tf.df)) + 1)
+    tf["w"] = tf.w / np.sqrt(tf.groupby("doc_id").w.transform(lambda s: (s * s).sum()))
+    expected = t.merge(tf[["doc_id", "t", "w"]], on=["doc_id", "t"])
+    got = text_jobs.tfidf_job(spark, sf001).toPandas()
+    merged = expected.merge(got, on=["doc_id", "word"])
+    assert len(merged) == len(got) == len(expected)
+    assert np.allclose(merged.w, merged.tfidf, rtol=1e-12)
