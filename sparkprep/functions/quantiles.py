@@ -35,10 +35,25 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, value: Column, probs: Sequence[float], keys: Sequence[str] = (),
-                    accuracy: int = ACCURACY, out: str = "q") -> DataFrame:
+                    accuracy: int = ACCURACY, out: str = "q", limit: int | None = None) -> DataFrame:
     """``keys..., n, q``: per group the count of non-null values and the array
-    of exact quantiles at ``probs`` (null when the group has no value)."""
+    of exact quantiles at ``probs`` (null when the group has no value).
+
+    With ``limit``, groups of at most ``limit`` values use Spark's exact
+    ``percentile`` (bounded by the limit) and only larger groups the bracket
+    selection.
+    """
     probs = list(probs)
+    if limit is not None and keys:
+        key_cols = [F.col(k) for k in keys]
+        data = df.select(*key_cols, value.cast("double").alias("__x")).where(F.col("__x").isNotNull())
+        sizes = data.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__n"))
+        small_keys = sizes.where(F.col("__n") <= limit).select(*key_cols)
+        large_keys = sizes.where(F.col("__n") > limit).select(*key_cols)
+        small = (_join(data, small_keys, list(keys)).groupBy(*key_cols)
+                 .agg(F.count(F.lit(1)).alias("n"), F.percentile("__x", probs).alias(out)))
+        large = exact_quantiles(_join(data, large_keys, list(keys)), F.col("__x"), probs, keys, accuracy, out)
+        return small.unionByName(large)
     margin = 3.0 / accuracy
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
@@ -87,6 +102,9 @@ def exact_quantiles(df: DataFrame, value: Column, probs: Sequence[float], keys:
 PERCENTILE_LIMIT = 2_000_000
 
 
+GROUP_PERCENTILE_LIMIT = 200_000
+
+
 def column_quantiles(df: DataFrame, values: dict[str, Column], probs: Sequence[float],
                      counts: dict[str, int], limit: int = PERCENTILE_LIMIT) -> dict[str, list | None]:
     """Exact quantiles at ``probs`` of several columns, given their counts of
