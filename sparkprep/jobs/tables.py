@@ -16,7 +16,7 @@ SURVEY_MEASURES = ["age", "income", "spend_month", "savings", "household_size",
                    "tenure_months", "visits", "distance_km", "credit_score", "debt_ratio",
                    "promo_clicks"]
 SENSOR_MEASURES = ["temp_c", "humidity_pct", "power_kw", "pressure_hpa", "battery_pct"]
-SENSOR_ORDER = ["read_at", "ingested_at"]
+SENSOR_ORDER = ["read_at", "ingested_at", "__stored"]
 ROW_KEYS = ["sensor_id", "read_at", "ingested_at"]
 
 
@@ -28,6 +28,12 @@ def _readings(spark, data_dir):
     return read_table(spark, data_dir, "readings")
 
 
+def _ordered_readings(spark, data_dir):
+    """Readings with their stored position, the tiebreak for rows that share
+    read_at and ingested_at (taken at the scan, so it follows file order)."""
+    return _readings(spark, data_dir).withColumn("__stored", F.monotonically_increasing_id())
+
+
 def _write(df: DataFrame, spark: SparkSession, label: str) -> str:
     path = fresh_dir(spark, label)
     df.write.mode("error").parquet(path)
@@ -152,19 +158,19 @@ def impute_median_by_group_job(spark, data_dir):
 
 def interpolate_series_job(spark, data_dir):
     """Interpolate sensor 7's temperature along its readings."""
-    series = _readings(spark, data_dir).where(F.col("sensor_id") == 7)
+    series = _ordered_readings(spark, data_dir).where(F.col("sensor_id") == 7)
     return I.interpolate(series, ["temp_c"], SENSOR_ORDER).select("read_at", "ingested_at", "temp_c")
 
 
 def interpolate_panel_job(spark, data_dir):
     """Interpolate humidity within each sensor's readings."""
-    return I.interpolate(_readings(spark, data_dir), ["humidity_pct"], SENSOR_ORDER, ["sensor_id"]) \
+    return I.interpolate(_ordered_readings(spark, data_dir), ["humidity_pct"], SENSOR_ORDER, ["sensor_id"]) \
         .select("sensor_id", "read_at", "ingested_at", "humidity_pct")
 
 
 def forward_fill_job(spark, data_dir):
     """Carry each sensor's last known status forward."""
-    return I.forward_fill(_readings(spark, data_dir), ["status"], SENSOR_ORDER, ["sensor_id"]) \
+    return I.forward_fill(_ordered_readings(spark, data_dir), ["status"], SENSOR_ORDER, ["sensor_id"]) \
         .select("sensor_id", "read_at", "ingested_at", "status")
 
 
