@@ -22,8 +22,14 @@ _PARTIAL = T.StructType([T.StructField("block", T.IntegerType()), T.StructField(
                          T.StructField("data", T.BinaryType())])
 
 
-def covariance(df: DataFrame, array_col: str, d: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """(column means, sample covariance, row count) of a length-d array column."""
+def covariance(df: DataFrame, array_col: str, d: int,
+               max_partials: int = 256) -> tuple[np.ndarray, np.ndarray, int]:
+    """(column means, sample covariance, row count) of a length-d array column.
+
+    Each partial sum is d x d, so the input is coalesced (without a shuffle)
+    to at most ``max_partials`` tasks; the shuffled partials then stay at
+    ``max_partials * d * d`` doubles however many input splits there are.
+    """
     blocks = (d + BLOCK_ROWS - 1) // BLOCK_ROWS
 
     def partial(batches):
@@ -48,7 +54,7 @@ def covariance(df: DataFrame, array_col: str, d: int) -> tuple[np.ndarray, np.nd
         return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "n": [int(pdf["n"].sum())],
                              "data": [total.tobytes()]})
 
-    summed = (df.select(array_col).mapInPandas(partial, _PARTIAL)
+    summed = (df.select(array_col).coalesce(max_partials).mapInPandas(partial, _PARTIAL)
               .groupBy("block").applyInPandas(add, _PARTIAL).collect())
     parts = {r["block"]: np.frombuffer(r["data"], dtype=float) for r in summed}
     n = next(r["n"] for r in summed if r["block"] == blocks)
