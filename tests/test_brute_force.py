@@ -147,3 +147,35 @@ def test_tfidf_matches_pandas(spark, sf001):
     merged = expected.merge(got, on=["doc_id", "word"])
     assert len(merged) == len(got) == len(expected)
     assert np.allclose(merged.w, merged.tfidf, rtol=1e-12)
+
+
+def test_treat_clip_matches_pandas(spark, sf001):
+    from sparkprep.functions.normality import k2_statistic
+    got = sorted((r.resp_id, -1.0 if r.income is None else r.income)
+                 for r in tables.treat_clip_job(spark, sf001).collect())
+    pdf = pd.read_parquet(os.path.join(sf001, "respondents.parquet"))
+    x = _present(pdf.income)
+    m = x.mean()
+    m2 = ((x - m) ** 2).mean()
+    k2 = k2_statistic(len(x), ((x - m) ** 3).mean() / m2 ** 1.5, ((x - m) ** 4).mean() / m2 ** 2 - 3)
+    if k2 is not None and k2 < 5.991464547:
+        lo, hi = m - 3 * x.std(ddof=1), m + 3 * x.std(ddof=1)
+    else:
+        q1, q3 = np.percentile(x, [25, 75])
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    want = sorted((rid, -1.0 if pd.isna(v) else min(max(v, lo), hi)) for rid, v in zip(pdf.resp_id, pdf.income))
+    assert len(got) == len(want)
+    for (a, x1), (b, x2) in zip(got, want):
+        assert a == b and math.isclose(x1, x2, rel_tol=1e-12)
+
+
+def test_scale_final_is_unit_range(spark, sf001):
+    out = tables.scale_final_job(spark, sf001).toPandas()
+    for c in tables.SURVEY_MEASURES:
+        v = out[c].dropna()
+        if len(v):
+            assert math.isclose(v.min(), 0.0, abs_tol=1e-12)
+            assert math.isclose(v.max(), 1.0, abs_tol=1e-12) or v.max() == 0.0
+    src = pd.read_parquet(os.path.join(sf001, "respondents.parquet"))
+    assert len(out) == len(src)
+    assert (out.income.isna().to_numpy() == src.income.isna().to_numpy()).all()
