@@ -121,6 +121,7 @@ def test_structure_rule(spark):
 
 
 def test_clean_and_filter_latin(spark):
+    # Made-up text mixing accents, digits and stopword case variants.
     df = spark.createDataFrame([(1, "Café a1b the THE 42")], "doc_id long, text string")
     cleaned = df.select(text.clean_text(F.col("text")).alias("c")).first().c
     assert cleaned == "Caf  a b the THE   " and len(cleaned) == len("Café a1b the THE 42")

@@ -61,6 +61,7 @@ def test_csv_null_tokens_and_types(spark, tmp_path):
 
 
 def test_column_json(spark, tmp_path):
+    # A made-up column-oriented document with a missing key and nulls.
     (tmp_path / "doc.json").write_text(
         '{"code": {"0": "A", "1": "B", "2": null}, "n": {"0": 1, "2": 3}, "v": {"0": 1.5, "1": 2, "2": null},'
         ' "ok": {"0": true, "1": false, "2": true}}', encoding="utf-8")
@@ -72,6 +73,7 @@ def test_column_json(spark, tmp_path):
 
 
 def test_text_folder_keeps_empty_files(spark, tmp_path):
+    # Made-up files: an empty document, one with line breaks, one to skip.
     (tmp_path / "1.txt").write_text("", encoding="utf-8")
     (tmp_path / "2.txt").write_text("a\nb\n", encoding="utf-8")
     (tmp_path / "3.md").write_text("skip", encoding="utf-8")
