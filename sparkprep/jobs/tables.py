@@ -186,22 +186,27 @@ def impute_auto_job(spark, data_dir):
 # ---------------------------------------------------------------- scaling
 
 def scale_robust_job(spark, data_dir):
+    """Survey income scaled robustly: (x - median) / IQR."""
     return S.scale_robust(_respondents(spark, data_dir), "income").select("resp_id", "income")
 
 
 def scale_zscore_job(spark, data_dir):
+    """Survey credit score standardised with the population deviation."""
     return S.scale_zscore(_respondents(spark, data_dir), "credit_score").select("resp_id", "credit_score")
 
 
 def scale_log1p_job(spark, data_dir):
+    """Sensor power compressed with ln(1 + x)."""
     return S.scale_log1p(_readings(spark, data_dir), "power_kw").select(*ROW_KEYS, "power_kw")
 
 
 def scale_decimal_job(spark, data_dir):
+    """Survey income divided by the power of ten above its largest magnitude."""
     return S.scale_decimal(_respondents(spark, data_dir), "income").select("resp_id", "income")
 
 
 def scale_minmax_job(spark, data_dir):
+    """Survey debt ratio rescaled onto [0, 1]."""
     return S.scale_minmax(_respondents(spark, data_dir), "debt_ratio").select("resp_id", "debt_ratio")
 
 
@@ -234,11 +239,13 @@ def scale_zscore_by_group_job(spark, data_dir):
 # ---------------------------------------------------------------- outliers
 
 def outliers_sigma_job(spark, data_dir):
+    """Satisfaction values more than three sample deviations from the mean."""
     return O.outliers_sigma(_respondents(spark, data_dir), "satisfaction") \
         .select("resp_id", "satisfaction", "flagged")
 
 
 def outliers_iqr_job(spark, data_dir):
+    """Sensor power values outside the interquartile fences of the whole table."""
     return O.outliers_iqr(_readings(spark, data_dir), "power_kw") \
         .select(*ROW_KEYS, "power_kw", "flagged")
 
@@ -251,21 +258,25 @@ def outliers_auto_job(spark, data_dir):
 
 
 def treat_null_job(spark, data_dir):
+    """Temperatures outside the interquartile fences blanked out."""
     return O.treat_column(_readings(spark, data_dir), "temp_c", "null") \
         .select(*ROW_KEYS, "temp_c")
 
 
 def treat_clip_job(spark, data_dir):
+    """Income clamped to 3 sigma (normal) or the interquartile fences."""
     return O.treat_column(_respondents(spark, data_dir), "income", "clip") \
         .select("resp_id", "income")
 
 
 def treat_mean_job(spark, data_dir):
+    """Distances outside the interquartile fences replaced by the mean."""
     return O.treat_column(_respondents(spark, data_dir), "distance_km", "mean", "iqr") \
         .select("resp_id", "distance_km")
 
 
 def treat_keep_job(spark, data_dir):
+    """Outlier counts per survey measure, data left unchanged."""
     df = _respondents(spark, data_dir)
     detectors = O.fit_detectors(df, ["age", "income", "spend_month", "distance_km", "debt_ratio"], "iqr")
     return O.treatment_log(df, detectors, "keep")
