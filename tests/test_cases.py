@@ -173,3 +173,13 @@ def test_channel_major_to_hwc(spark):
 def test_shapiro_known_sample():
     w, p = shapiro_test([1.0, 2.0, 4.0])
     assert math.isclose(w, 0.9642857, rel_tol=1e-6) and math.isclose(p, 0.6368868, rel_tol=1e-5)
+
+
+def test_stored_order_fills_cross_partitions(spark):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate([None, 1.0, None, 3.0, None, None, 9.0, None])],
+                               "i int, v double").repartition(1).sortWithinPartitions("i").repartition(4)
+    ordered = df.orderBy("i")
+    interp = impute.interpolate_stored_order(ordered, ["v"]).orderBy("i")
+    assert [r.v for r in interp.collect()] == [1.0, 1.0, 2.0, 3.0, 5.0, 7.0, 9.0, 9.0]
+    filled = impute.forward_fill_stored_order(ordered, ["v"]).orderBy("i")
+    assert [r.v for r in filled.collect()] == [None, 1.0, 1.0, 3.0, 3.0, 3.0, 9.0, 9.0]
