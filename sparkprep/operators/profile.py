@@ -249,12 +249,11 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 200) -> D
     """
     spark = _spark(df)
     stats = profile(df, columns, quantiles=False, small_sample=False)
-    distinct = df.agg(*[F.count_distinct(as_double(df, n)).alias(f"d{i}")
-                        for i, n in enumerate(columns)]).first()
     specs = []
-    for i, name in enumerate(columns):
+    for name in columns:
         s = stats[name]
-        if distinct[f"d{i}"] < 2:
+        # Two or more distinct values exactly when min < max.
+        if not s.n or s.min is None or not s.min < s.max:
             continue
         h = s.std_samp * s.n ** (-0.2)
         specs.append((name, s.n, s.min, s.max, h))
