@@ -117,3 +117,23 @@ def test_catalogue_matches_rules(spark, sf001):
             expected = (name, "unstructured_data", sub)
         assert got[r.file_id] == expected, r.path
     assert len(got) == int((~lp.is_dir).sum())
+
+
+def test_json_export_round_trip(spark, sf001):
+    from sparkprep.jobs.files import write_json_export_job
+    got = write_json_export_job(spark, sf001)
+    src = spark.read.parquet(os.path.join(sf001, "accounts.parquet"))
+    assert got.dtypes == src.dtypes
+    assert got.count() == src.count()
+    assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+
+
+def test_headerless_round_trip_with_quotes_and_empty_fields(spark, tmp_path):
+    # Made-up rows: an empty string, a null, a quote and a comma.  Empty
+    # fields read as null, so the empty string comes back as null.
+    df = spark.createDataFrame([("a", "", 1), ("b", None, 2), ('c"q', "x,y", None)], "k string, v string, n int")
+    src = str(tmp_path / "src")
+    df.write.option("header", "false").option("escape", '"').csv(src)
+    back = delimited.convert_headerless(spark, src, str(tmp_path / "out"), "k string, v string, n int")
+    expected = [("a", None, 1), ("b", None, 2), ('c"q', "x,y", None)]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(expected, key=str)
