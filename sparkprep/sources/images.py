@@ -29,3 +29,32 @@ def image_batch(records: DataFrame, n: int = 20, channels: int = 3, height: int
     return chosen.select("image_id", "label",
                          channel_major_to_hwc(F.col("pixels"), channels, height, width)
                          .cast("array<smallint>").alias("pixels"))
+
+
+RECORD_SCHEMA = "path string, record long, label int, pixels array<smallint>"
+
+
+def read_binary_records(spark, path: str, label_bytes: int = 1, pixel_bytes: int = 3072,
+                        pattern: str = "*.bin"):
+    """Fixed-width binary image records (``label_bytes`` of label, the last
+    one used, then ``pixel_bytes`` unsigned bytes) from every matching file:
+    ``path, record, label, pixels``.  Files are split into records in Arrow
+    batches; a trailing partial record is dropped."""
+    import numpy as np
+    import pandas as pd
+
+    width = label_bytes + pixel_bytes
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path", "content")
+
+    def split(batches):
+        for pdf in batches:
+            out = []
+            for p, content in zip(pdf["path"], pdf["content"]):
+                raw = np.frombuffer(bytes(content), dtype=np.uint8)
+                n = len(raw) // width
+                recs = raw[: n * width].reshape(n, width)
+                for i in range(n):
+                    out.append((p, i, int(recs[i, label_bytes - 1]), recs[i, label_bytes:].astype(np.int16).tolist()))
+            yield pd.DataFrame(out, columns=["path", "record", "label", "pixels"])
+
+    return files.mapInPandas(split, RECORD_SCHEMA)

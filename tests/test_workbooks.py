@@ -48,3 +48,15 @@ def test_workbook_cells_and_types(spark, tmp_path):
 def test_exclude_by_name_or_position(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
     assert resolve_exclude(df, ["c", 1, 9, "zz", 0]) == ["c", "a"]
+
+
+def test_binary_image_records(spark, tmp_path):
+    from sparkprep.sources.images import image_batch, read_binary_records
+    # Two made-up records of a 3 x 1 x 2 image: label byte, then 6 pixel bytes.
+    (tmp_path / "batch.bin").write_bytes(bytes([7, 1, 2, 3, 4, 5, 6, 9, 10, 20, 30, 40, 50, 255, 1]))
+    recs = read_binary_records(spark, str(tmp_path), label_bytes=1, pixel_bytes=6)
+    got = sorted((r.record, r.label, list(r.pixels)) for r in recs.collect())
+    assert got == [(0, 7, [1, 2, 3, 4, 5, 6]), (1, 9, [10, 20, 30, 40, 50, 255])]
+    images = recs.withColumnRenamed("record", "image_id")
+    hwc = image_batch(images, n=2, channels=3, height=1, width=2).orderBy("image_id").collect()
+    assert list(hwc[0].pixels) == [1, 3, 5, 2, 4, 6]
