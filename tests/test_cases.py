@@ -183,3 +183,13 @@ def test_stored_order_fills_cross_partitions(spark):
     assert [r.v for r in interp.collect()] == [1.0, 1.0, 2.0, 3.0, 5.0, 7.0, 9.0, 9.0]
     filled = impute.forward_fill_stored_order(ordered, ["v"]).orderBy("i")
     assert [r.v for r in filled.collect()] == [None, 1.0, 1.0, 3.0, 3.0, 3.0, 9.0, 9.0]
+
+
+def test_interpolation_with_missing_times(spark):
+    base = dt.datetime(2026, 1, 1)
+    rows = [(None, 5.0), (base, None), (base + dt.timedelta(hours=2), 9.0), (base + dt.timedelta(hours=3), None)]
+    df = spark.createDataFrame(rows, "t timestamp, v double")
+    for bucket in (0, 3600):
+        out = impute.interpolate(df, ["v"], ["t"], bucket_seconds=bucket)
+        got = sorted(((r.t is None, r.t or base), r.v) for r in out.collect())
+        assert [v for _, v in got] == [7.0, 9.0, 9.0, 5.0]
