@@ -16,7 +16,8 @@ checkpoint with the same final answer:
   null), a one-row running aggregate whose latest version is the answer.
 
 Without a watermark no state is ever dropped, which is what "whatever its
-delay" requires; a deployment that may bound lateness can add one.
+delay" requires; a deployment that may bound lateness passes ``lateness``,
+and large state belongs in RocksDB (:func:`use_rocksdb_state`).
 """
 
 from __future__ import annotations
@@ -32,6 +33,13 @@ from sparkprep.functions.columns import present
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, spilled and
+    checkpointed incrementally) instead of executor memory.  Set it before
+    a query first starts; a checkpoint keeps the provider it began with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def feed(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
          files_per_trigger: int = 1) -> DataFrame:
     """The feed as a stream: Parquet files of ``folder`` in arrival order."""
@@ -46,9 +54,19 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def dedupe(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
-    """Write every distinct row of the stream once (null = null, NaN = NaN)."""
-    distinct = stream.dropDuplicates()
+def dedupe(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+           lateness: str | None = None, time_col: str = "read_at"):
+    """Write every distinct row of the stream once (null = null, NaN = NaN).
+
+    With ``lateness`` (for example ``"7 days"``) state older than the
+    watermark on ``time_col`` is dropped, and so are rows arriving later
+    than that; without it no row is ever dropped and state keeps every
+    distinct row.
+    """
+    if lateness:
+        distinct = stream.withWatermark(time_col, lateness).dropDuplicates()
+    else:
+        distinct = stream.dropDuplicates()
     writer = (distinct.writeStream.format("parquet").option("path", output)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _run(writer, available_now)
@@ -77,10 +95,17 @@ def latest(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
 
 
 def hourly_stats(stream: DataFrame, output: str, checkpoint: str, key: str = "sensor_id",
-                 time_col: str = "read_at", value: str = "temp_c", available_now: bool = True):
-    """Per key and UTC hour: distinct rows, present values, mean, min, max."""
+                 time_col: str = "read_at", value: str = "temp_c", available_now: bool = True,
+                 lateness: str | None = None):
+    """Per key and UTC hour: distinct rows, present values, mean, min, max.
+
+    ``lateness`` bounds the state by a watermark on ``time_col`` (rows later
+    than that are then dropped); by default every hour stays updatable.
+    """
     x = present(stream, value).cast("double")
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(time_col)) / 3600) * 3600)
+    if lateness:
+        stream = stream.withWatermark(time_col, lateness)
     stats = (stream.dropDuplicates().groupBy(F.col(key), hour.alias("hour"))
              .agg(F.count(F.lit(1)).alias("n_rows"), F.count(x).alias("n_temp"),
                   F.avg(x).alias("mean_temp"), F.min(x).alias("min_temp"), F.max(x).alias("max_temp")))
