@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
-    spark-submit -m sparkprep column_stats /data/drop --out /data/results/column_stats
     python -m sparkprep --list
+    python -m sparkprep column_stats /data/drop --out /data/results/column_stats
+    spark-submit path/to/sparkprep/__main__.py column_stats /data/drop --out ...
 
 The job reads ``<table>.parquet`` files from the data folder; its result is
 written as Parquet to ``--out`` or, without it, shown on the console.
