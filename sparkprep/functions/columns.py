@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +9,6 @@ from pyspark.sql import types as T
 FLOATING = (T.DoubleType, T.FloatType)
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
            T.DoubleType, T.DecimalType)
-TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def col(name: str) -> Column:
@@ -27,10 +24,6 @@ def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, NUMERIC)
 
 
-def is_string_like(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.StringType, T.BooleanType))
-
-
 def present(df: DataFrame, name: str) -> Column:
     """The column with NaN read as null (NaN and null are one missing value)."""
     c = col(name)
@@ -44,24 +37,6 @@ def as_double(df: DataFrame, name: str) -> Column:
     return present(df, name).cast("double")
 
 
-def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields
-            if is_numeric(f.dataType) and f.name not in skip]
-
-
-def with_nan_as_null(df: DataFrame) -> DataFrame:
-    """Replace NaN by null in every floating-point column."""
-    fixes = {f.name: present(df, f.name) for f in df.schema.fields
-             if isinstance(f.dataType, FLOATING)}
-    return df.withColumns(fixes) if fixes else df
-
-
-def unpivot_rows(rows: dict[str, dict], key: str = "column_name") -> list[dict]:
-    """Turn {column: {stat: value}} into a list of flat records."""
-    return [{key: name, **stats} for name, stats in rows.items()]
-
-
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (any Unicode white space)."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

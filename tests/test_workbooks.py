@@ -60,3 +60,23 @@ def test_binary_image_records(spark, tmp_path):
     images = recs.withColumnRenamed("record", "image_id")
     hwc = image_batch(images, n=2, channels=3, height=1, width=2).orderBy("image_id").collect()
     assert list(hwc[0].pixels) == [1, 3, 5, 2, 4, 6]
+
+
+def test_one_file_as_a_table(spark, sf001):
+    from pyspark.sql import functions as F
+    from sparkprep.sources.sheets import sheet_table
+    cells = spark.read.parquet(f"{sf001}/sheet_cells.parquet")
+    file_id = cells.groupBy("file_id").count().orderBy(F.desc("count"), "file_id").first().file_id
+    table = sheet_table(cells, file_id)
+    mine = cells.where(F.col("file_id") == file_id)
+    assert table.count() == mine.select("row_no").distinct().count()
+    assert set(table.columns) == {"row_no"} | {r.col_name for r in mine.select("col_name").distinct().collect()}
+
+
+def test_latest_catalog_replaces_earlier_runs(spark, sf001):
+    from sparkprep.jobs.files import latest_catalog, write_catalog
+    listing = spark.read.parquet(f"{sf001}/file_listing.parquet")
+    cells = spark.read.parquet(f"{sf001}/sheet_cells.parquet")
+    write_catalog(spark, listing.limit(5), cells)
+    write_catalog(spark, listing, cells)
+    assert latest_catalog(spark).count() == listing.where("not is_dir").count()
