@@ -193,3 +193,12 @@ def test_interpolation_with_missing_times(spark):
         out = impute.interpolate(df, ["v"], ["t"], bucket_seconds=bucket)
         got = sorted(((r.t is None, r.t or base), r.v) for r in out.collect())
         assert [v for _, v in got] == [7.0, 9.0, 9.0, 5.0]
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys, tmp_path):
+    from sparkprep.__main__ import main
+    main(["--list"])
+    names = capsys.readouterr().out.split()
+    assert "column_stats" in names and "clean_panel_table" in names
+    main(["classify_table_structure", sf0001, "--out", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).first().structure == "panel"
