@@ -64,9 +64,20 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tupl
 
 
 def high_cardinality_columns(df: DataFrame, columns: Sequence[str] | None = None,
-                             threshold: float = 0.9) -> DataFrame:
-    """Flag columns whose distinct values exceed ``threshold`` times the rows."""
-    rows, distinct = distinct_counts(df, columns)
+                             threshold: float = 0.9, exact: bool = True) -> DataFrame:
+    """Flag columns whose distinct values exceed ``threshold`` times the rows.
+
+    Exact counts shuffle every distinct value of every column; with
+    ``exact=False`` one pass of HyperLogLog sketches (2% relative error)
+    screens very wide or very large tables instead.
+    """
+    if exact:
+        rows, distinct = distinct_counts(df, columns)
+    else:
+        names = _columns(df, columns)
+        row = df.agg(F.count(F.lit(1)).alias("__rows"), *[
+            F.approx_count_distinct(present(df, n), 0.02).alias(f"d{i}") for i, n in enumerate(names)]).first()
+        rows, distinct = row["__rows"], {n: row[f"d{i}"] for i, n in enumerate(names)}
     data = [(n, d, rows, d > threshold * rows) for n, d in distinct.items()]
     return _spark(df).createDataFrame(
         data, "column_name string, n_distinct bigint, n_rows bigint, flagged boolean")

@@ -202,3 +202,11 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys, tmp_path):
     assert "column_stats" in names and "clean_panel_table" in names
     main(["classify_table_structure", sf0001, "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).first().structure == "panel"
+
+
+def test_cardinality_screen_agrees_with_exact(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/respondents.parquet")
+    exact = {r.column_name: r for r in profile.high_cardinality_columns(df).collect()}
+    screen = {r.column_name: r for r in profile.high_cardinality_columns(df, exact=False).collect()}
+    for name, r in exact.items():
+        assert abs(screen[name].n_distinct - r.n_distinct) <= 0.1 * r.n_distinct + 1
