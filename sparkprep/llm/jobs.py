@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.llm import decontaminate, exact_dedup, language_id, mixing, near_dedup
-from sparkprep.llm.common import fold
-from sparkprep.session import read_table
+from sparkprep.llm import (
+    decontaminate,
+    exact_dedup,
+    language_id,
+    language_model,
+    main_text,
+    mixing,
+    near_dedup,
+    quality,
+    token_counts,
+    warc,
+)
+from sparkprep.llm.common import fold, materialise
+from sparkprep.session import fresh_dir, read_table
 
 
 def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +51,39 @@ def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 85% the same."""
     return near_dedup.near_groups(read_table(spark, data_dir, "documents"))
+
+
+def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document, from a model fitted on four of five labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    known = read_table(spark, data_dir, "labels").filter(fold("doc_id", 5) != 0)
+    scored = quality.score_quality(docs, quality.fit_quality(docs, known))
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_counts_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every line of every document; ``tokenizer_dir`` defaults to TOKENIZER_DIR."""
+    return token_counts.section_tokens(read_table(spark, data_dir, "documents"), token_counts.read_ranks(tokenizer_dir))
+
+
+def archive_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records, read the archives back and return the merged index."""
+    path = fresh_dir(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path, "2026-01-01 00:00:00")
+    return warc.merge_index(materialise(warc.read_index(spark, path), "captures")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract_main_text(pages, main_text.fit_main_text(pages))
+
+
+def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of each document under a model that learns from six of seven of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    return language_model.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
