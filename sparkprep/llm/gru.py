@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-HIDDEN = 24
+HIDDEN = 16
 #: Steps that gradients flow back through; the state itself is carried on.
 WINDOW = 32
 STREAMS = 128
@@ -99,28 +99,50 @@ def log_likelihoods(model: dict[str, np.ndarray], texts: list[np.ndarray], toget
     """The natural log probability of each whole class sequence.
 
     Texts of similar length run side by side; their states are carried from
-    window to window until the last class.
+    window to window until the last class.  Arrays hold one column per text, so
+    that each gate is one block of memory.
     """
     classes = len(model["bias"])
+    given, held, output = (np.ascontiguousarray(model[k].T) for k in ("input", "state", "output"))
+    bias, ones = model["bias"][:, None], np.ones(classes, np.float32)
     total = np.zeros(len(texts))
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     for at in range(0, len(order), together):
         own = order[at:at + together]
         sizes = np.array([len(texts[i]) for i in own])
-        h, last = np.zeros((len(own), HIDDEN), np.float32), np.full(len(own), classes)
+        h, last = np.zeros((HIDDEN, len(own)), np.float32), np.full(len(own), classes)
         for begin in range(0, int(sizes[0]), WINDOW):
             live = int((sizes > begin).sum())
             steps = min(WINDOW, int(sizes[0]) - begin)
-            part = np.full((steps, live), -1)
+            part = np.full((live, steps), -1)
             for j in range(live):
                 piece = texts[own[j]][begin:begin + steps]
-                part[:len(piece), j] = piece
-            h, last = h[:live], last[:live]
-            states = np.empty((steps, live, HIDDEN), np.float32)
+                part[j, :len(piece)] = piece
+            part = np.ascontiguousarray(part.T)
+            h, last = np.ascontiguousarray(h[:, :live]), last[:live]
+            chance = np.empty((steps, live), np.float32)
+            every = np.arange(live)
             for t in range(steps):
-                h = _step(model, last, h)[0]
-                states[t], last = h, part[t]
-            chance = _log_softmax(states.reshape(-1, HIDDEN) @ model["output"] + model["bias"]).reshape(steps, live, -1)
-            picked = np.take_along_axis(chance, np.maximum(part, 0)[..., None], 2)[..., 0]
-            total[own[:live]] += np.where(part >= 0, picked, 0).sum(0)
+                x, state = np.take(given, last, 1), held @ h
+                gates, new = x[:2 * HIDDEN], state[2 * HIDDEN:]
+                gates += state[:2 * HIDDEN]
+                np.negative(gates, out=gates)
+                np.exp(gates, out=gates)
+                gates += 1
+                np.reciprocal(gates, out=gates)
+                new *= gates[HIDDEN:]
+                new += x[2 * HIDDEN:]
+                np.tanh(new, out=new)
+                h -= new
+                h *= gates[:HIDDEN]
+                h += new
+                last = part[t]
+                scores = output @ h
+                scores += bias
+                if scores.max() > 60:
+                    scores -= scores.max(0)
+                chance[t] = scores[last, every]
+                np.exp(scores, out=scores)
+                chance[t] -= np.log(ones @ scores)
+            total[own[:live]] += np.where(part >= 0, chance, 0).sum(0)
     return total

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sparkprep.llm import gru
 from sparkprep.llm.common import bounded_sample, materialise, utf8
 
-#: Words whose counts every task knows.
+#: Words whose counts every task knows, at most.
 FREQUENT = 200_000
 #: Words that are classes of their own, kinds of documents, and ends of frequency bands.
 SINGLE = 40
@@ -134,6 +134,20 @@ def build_classes(top: list[tuple[bytes, int]], tails: list[tuple[bytes, int, in
     return Classes(frequent, word_class, np.log10(counts + 1), endings, first, np.log10(np.maximum(size, 1)))
 
 
+def _least_frequent(vocabulary: DataFrame) -> int:
+    """The smallest count that at most ``FREQUENT`` words reach.
+
+    Read from how many words have each count, of which there are few.
+    """
+    total, least = 0, 1 << 62
+    for row in vocabulary.groupBy("n").agg(F.count(F.lit(1)).alias("kinds")).orderBy(F.desc("n")).toLocalIterator():
+        total += row.kinds
+        if total > FREQUENT:
+            break
+        least = row.n
+    return least
+
+
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text with a model that learns from the rows where ``learn`` holds.
 
@@ -150,9 +164,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     ends = training.count()
     sizes = vocabulary.agg(F.sum("n"), F.count(F.lit(1))).first()
     n_train, n_words = (sizes[0] or 0) + ends, sizes[1] + (ends > 0)
-    top = [(bytes(r.word), r.n) for r in vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    least = top[-1] if top else (b"", 0)
-    rare = vocabulary.filter((F.col("n") < least[1]) | (F.col("n") == least[1]) & (F.col("word") > F.lit(bytearray(least[0]))))
+    least = _least_frequent(vocabulary)
+    found = vocabulary.filter(F.col("n") >= least).orderBy(F.desc("n"), "word").toArrow()
+    top = list(zip(found["word"].to_pylist(), found["n"].to_pylist(), strict=True))
+    rare = vocabulary.filter(F.col("n") < least)
     ending = F.substring("word", -2, 2)
     tails = [(bytes(r.ending), r.n, r.kinds) for r in rare.groupBy(F.when(F.length("word") < 2, F.col("word")).otherwise(ending).alias("ending"))
              .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect()]
