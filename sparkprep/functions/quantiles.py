@@ -1,123 +1,138 @@
-"""Exact quantiles without holding a whole column or group in one task.
-
-Spark's ``percentile`` is exact but keeps a map of every distinct value of a
-group in one task, which fails for a hot group at scale.  This two-pass
-selection stays exact with bounded memory:
-
-1. one aggregate per group gives the count n and, from the mergeable
-   ``percentile_approx`` sketch, values bracketing each target rank (the
-   sketch's rank error is at most n / accuracy, and the bracket is three
-   times wider); a group of at most 4 x accuracy values is bracketed whole;
-2. rows inside a bracket (about 6n / accuracy of them) are ranked by a
-   window per (group, quantile); with the count of rows below the bracket
-   this gives the exact order statistics at floor(p(n-1)) and the next one,
-   interpolated linearly as pandas does.
-
-Only bracket rows are sorted, so a group holding a third of all rows sends
-a few thousandths of them through one task, not all of them.
+"""Exact quantiles without holding or sorting a whole column or group in one task.
+
+A quantile at p of n values lies between the values at ranks floor(p(n-1)) and
+the next one, interpolated linearly as pandas does.  Both are found the same way
+at every size:
+
+1. a mergeable sketch gives two values whose ranks enclose the wanted one;
+2. one aggregate counts the values below them and keeps the nearest value
+   outside on either side, so that a rank just outside is known too;
+3. the values between them are counted per distinct value, which turns any
+   number of repeats into one row, and running counts give the exact value.
+
+For whole columns the first two steps repeat inside the bracket while it still
+holds many values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import floor, inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
+#: Values that a bracket of a whole column may hold when its distinct values are counted.
+BRACKET_ROWS = 1_000_000
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on keys where null matches null (a null key is a group)."""
-    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
-    return left.join(renamed, cond).drop(*[f"__r_{k}" for k in keys])
-
-
-def exact_quantiles(df: DataFrame, value: Column, probs: Sequence[float], keys: Sequence[str] = (),
-                    accuracy: int = ACCURACY, out: str = "q", limit: int | None = None) -> DataFrame:
-    """``keys..., n, q``: per group the count of non-null values and the array
-    of exact quantiles at ``probs`` (null when the group has no value).
-
-    With ``limit``, groups of at most ``limit`` values use Spark's exact
-    ``percentile`` (bounded by the limit) and only larger groups the bracket
-    selection.
-    """
-    probs = list(probs)
-    if limit is not None and keys:
-        key_cols = [F.col(k) for k in keys]
-        data = df.select(*key_cols, value.cast("double").alias("__x")).where(F.col("__x").isNotNull())
-        sizes = data.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("__n"))
-        small_keys = sizes.where(F.col("__n") <= limit).select(*key_cols)
-        large_keys = sizes.where(F.col("__n") > limit).select(*key_cols)
-        small = (_join(data, small_keys, list(keys)).groupBy(*key_cols)
-                 .agg(F.count(F.lit(1)).alias("n"), F.percentile("__x", probs).alias(out)))
-        large = exact_quantiles(_join(data, large_keys, list(keys)), F.col("__x"), probs, keys, accuracy, out)
-        return small.unionByName(large)
+def _between(low: Column, high: Column, part: Column) -> Column:
+    """Linear interpolation that leaves infinite and equal neighbours alone."""
+    return F.when((part == 0) | (low == high), low).otherwise(low + part * (high - low))
+
+
+def exact_quantiles(df: DataFrame, value: Column, probs: Sequence[float], keys: Sequence[str],
+                    accuracy: int = ACCURACY, out: str = "q") -> DataFrame:
+    """``keys..., n, q``: per group the count of non-null values and the array of
+    exact quantiles at ``probs``.  A null key is a group; a group without values
+    has no row."""
+    margin = 3.0 / accuracy
+    data = df.select(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+                     value.cast("double").alias("x")).where(F.col("x").isNotNull())
+    names = [f"__k{i}" for i in range(len(keys))]
+    bounds = data.groupBy(*names).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("x", [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs],
+                            accuracy).alias("b")).toDF(*[f"__g{i}" for i in range(len(keys))], "n", "b")
+    counted = data.groupBy(*names, "x").agg(F.count(F.lit(1)).alias("c"))
+    match = [F.col(f"__k{i}").eqNullSafe(F.col(f"__g{i}")) for i in range(len(keys))]
+    joined = counted.join(bounds, match).select(*names, "x", "c", "n", "b")
+    low, high = ([F.col("b")[i + at] for i in range(len(probs))] for at in (0, len(probs)))
+    x = F.col("x")
+    # one row per value and bracket it lies in, and one for the nearest value on either side
+    inside = joined.select(*names, "n", F.inline(F.array_compact(F.array(*[
+        F.when((x >= low[i]) & (x <= high[i]), F.struct(F.lit(i).alias("i"), x.alias("v"), F.col("c").alias("c")))
+        for i in range(len(probs))]))))
+    edges = joined.groupBy(*names, "n").agg(*[e.alias(f"{a}{i}") for i in range(len(probs)) for a, e in (
+        ("c", F.coalesce(F.sum(F.when(x < low[i], F.col("c"))), F.lit(0))),
+        ("p", F.max(F.when(x < low[i], x))), ("s", F.min(F.when(x > high[i], x))))])
+    edges = edges.select(*names, "n", F.inline(F.array(*[
+        s for i in range(len(probs)) for s in (
+            F.struct(F.lit(i).alias("i"), F.col(f"p{i}").alias("v"), F.col(f"c{i}").alias("c")),
+            F.struct(F.lit(i).alias("i"), F.col(f"s{i}").alias("v"), F.col("n").alias("c")))]))).where(F.col("v").isNotNull())
+    running = F.sum("c").over(Window.partitionBy(*names, "i").orderBy("v"))
+    place = F.element_at(F.array(*map(F.lit, map(float, probs))), F.col("i") + 1) * (F.col("n") - 1)
+    ranked = inside.unionByName(edges).withColumn("upto", running).withColumn("at", place)
+    found = ranked.groupBy(*names, "n", "i").agg(
+        F.min(F.when(F.col("upto") > F.floor("at"), F.col("v"))).alias("v0"),
+        F.min(F.when(F.col("upto") > F.floor("at") + 1, F.col("v"))).alias("v1"), F.first("at").alias("at"))
+    each = F.struct("i", _between(F.col("v0"), F.coalesce("v1", "v0"), F.col("at") - F.floor("at")).alias("v"))
+    result = found.groupBy(*names, "n").agg(F.array_sort(F.collect_list(each)).alias("e"))
+    return result.select(*[F.col(a).alias(k) for a, k in zip(names, keys, strict=True)], "n", F.col("e.v").alias(out))
+
+
+@dataclass
+class _Bracket:
+    """What is known of one wanted rank: the values from ``low`` to ``high`` hold it or its neighbours."""
+
+    column: str
+    at: float
+    inside: int
+    low: float = -inf
+    high: float = inf
+    below: int = 0
+    before: float | None = None
+    after: float | None = None
+
+    def holds(self, x: Column) -> Column:
+        return (x >= F.lit(self.low)) & (x <= F.lit(self.high))
+
+
+def _narrow(df: DataFrame, values: dict[str, Column], brackets: list[_Bracket], accuracy: int) -> None:
+    """Bring the bounds closer by a sketch of the values inside, and count again."""
     margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in probs]
-    highs = [min(1.0, p + margin) for p in probs]
-    if not keys:
-        df, keys = df.withColumn("__all", F.lit(0)), ["__all"]
-        whole = True
-    else:
-        whole = False
-    key_cols = [F.col(k) for k in keys]
-    data = df.select(*key_cols, value.cast("double").alias("__x")).where(F.col("__x").isNotNull())
-    sketch = data.groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("__x", lows + highs, accuracy).alias("__b"))
-    m = len(probs)
-    bounds = sketch.select(*key_cols, "__n", F.posexplode(F.array(*[
-        F.struct(F.lit(p).alias("p"), F.col("__b")[i].alias("lo"), F.col("__b")[m + i].alias("hi"))
-        for i, p in enumerate(probs)])).alias("__qi", "__br"))
-    small = F.col("__n") <= 4 * accuracy
-    bounds = bounds.select(*key_cols, "__n", "__qi", F.col("__br.p").alias("__p"),
-                           F.when(small, F.lit(float("-inf"))).otherwise(F.col("__br.lo")).alias("__lo"),
-                           F.when(small, F.lit(float("inf"))).otherwise(F.col("__br.hi")).alias("__hi"))
-    joined = _join(data, bounds, list(keys))
-    below = joined.groupBy(*key_cols, "__qi").agg(F.count_if(F.col("__x") < F.col("__lo")).alias("__below"))
-    inside = joined.where((F.col("__x") >= F.col("__lo")) & (F.col("__x") <= F.col("__hi")))
-    part = Window.partitionBy(*key_cols, "__qi").orderBy("__x")
-    ranked = _join(inside, below, [*keys, "__qi"]).withColumn(
-        "__rank", F.col("__below") + F.row_number().over(part) - 1)
-    pos = F.col("__p") * (F.col("__n") - 1)
-    k = F.floor(pos)
-    picked = ranked.where((F.col("__rank") == k) | (F.col("__rank") == k + 1)).groupBy(
-        *key_cols, "__qi", "__p", "__n").agg(
-        F.max(F.when(F.col("__rank") == k, F.col("__x"))).alias("__v0"),
-        F.max(F.when(F.col("__rank") == k + 1, F.col("__x"))).alias("__v1"))
-    frac = pos - F.floor(pos)
-    q = F.when(F.col("__v1").isNull() | (frac == 0), F.col("__v0")).otherwise(
-        F.col("__v0") + frac * (F.col("__v1") - F.col("__v0")))
-    per_q = picked.select(*key_cols, "__n", F.struct("__qi", q.alias("v")).alias("__e"))
-    result = per_q.groupBy(*key_cols, "__n").agg(F.sort_array(F.collect_list("__e")).alias("__es"))
-    result = result.select(*key_cols, F.col("__n").alias("n"), F.col("__es.v").alias(out))
-    return result.drop("__all") if whole else result
-
-
-# Up to this many values per column, Spark's exact ``percentile`` (a map of
-# value counts in one task) is cheap and safe; above it the bracket method is
-# used, whose memory does not grow with the column.
-PERCENTILE_LIMIT = 2_000_000
-
-
-GROUP_PERCENTILE_LIMIT = 200_000
-
-
-def column_quantiles(df: DataFrame, values: dict[str, Column], probs: Sequence[float],
-                     counts: dict[str, int], limit: int = PERCENTILE_LIMIT) -> dict[str, list | None]:
-    """Exact quantiles at ``probs`` of several columns, given their counts of
-    present values: one aggregate for small columns, the bracket method for
-    large ones."""
+    row = df.agg(*[F.percentile_approx(
+        F.when(b.holds(values[b.column]), values[b.column]),
+        [min(1.0, max(0.0, (b.at - b.below) / b.inside + m)) for m in (-margin, margin)], accuracy) for b in brackets]).first()
+    for b, (low, high) in zip(brackets, row, strict=True):
+        b.low, b.high = low, high
+    row = df.agg(*[F.struct(
+        F.count_if(x < b.low), F.count_if(b.holds(x)), F.max(F.when(x < b.low, x)), F.min(F.when(x > b.high, x)))
+        for b in brackets for x in [values[b.column]]]).first()
+    for b, found in zip(brackets, row, strict=True):
+        b.below, b.inside, b.before, b.after = found
+
+
+def column_quantiles(df: DataFrame, values: dict[str, Column], probs: Sequence[float], counts: dict[str, int],
+                     accuracy: int = ACCURACY, bracket_rows: int = BRACKET_ROWS) -> dict[str, list | None]:
+    """Exact quantiles at ``probs`` of several columns together, given their counts
+    of present values; None for a column without any."""
+    brackets = [_Bracket(name, p * (counts[name] - 1), counts[name]) for name in values if counts[name] for p in probs]
+    wide = brackets
+    while wide:
+        before = [(b.low, b.high) for b in wide]
+        _narrow(df, values, wide, accuracy)
+        wide = [b for b, old in zip(wide, before, strict=True)
+                if b.inside > bracket_rows and b.low < b.high and (b.low, b.high) != old]
     out: dict[str, list | None] = {name: None for name in values}
-    small = [n for n in values if 0 < counts[n] <= limit]
-    if small:
-        row = df.agg(*[F.percentile(values[n], list(probs)).alias(f"q{i}") for i, n in enumerate(small)]).first()
-        for i, n in enumerate(small):
-            out[n] = list(row[f"q{i}"])
-    for n in values:
-        if counts[n] > limit:
-            got = exact_quantiles(df, values[n], probs).first()
-            out[n] = list(got["q"]) if got else None
+    if not brackets:
+        return out
+    cells = F.explode(F.array_compact(F.array(*[
+        F.when(b.holds(values[b.column]), F.struct(F.lit(i).alias("i"), values[b.column].alias("v")))
+        for i, b in enumerate(brackets)])))
+    counted = df.select(cells.alias("e")).groupBy("e.i", "e.v").agg(F.count(F.lit(1)).alias("c"))
+    rank = F.element_at(F.array(*[F.lit(floor(b.at) - b.below) for b in brackets]), F.col("i") + 1)
+    running = counted.withColumn("upto", F.sum("c").over(Window.partitionBy("i").orderBy("v")))
+    found = {r.i: r for r in running.groupBy("i").agg(
+        F.min(F.when(F.col("upto") > rank, F.col("v"))).alias("v0"),
+        F.min(F.when(F.col("upto") > rank + 1, F.col("v"))).alias("v1")).collect()}
+    for i, b in enumerate(brackets):
+        rank0, row = floor(b.at) - b.below, found.get(i)
+        v0 = b.before if rank0 < 0 else b.after if rank0 >= b.inside else row.v0
+        v1 = b.before if rank0 + 1 < 0 else b.after if rank0 + 1 >= b.inside else row.v1
+        part = b.at - floor(b.at)
+        value = v0 if part == 0 or v1 is None or v0 == v1 else v0 + part * (v1 - v0)
+        out[b.column] = [*(out[b.column] or []), value]
     return out

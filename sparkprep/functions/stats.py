@@ -69,8 +69,7 @@ def profile(df: DataFrame, columns: Sequence[str], *, quantiles: bool = True,
             exact: bool = True, small_sample: bool = True) -> dict[str, ColumnProfile]:
     """Moments, extremes, quartiles and (for n < 20) the values of each column.
 
-    Exact quartiles come from :func:`sparkprep.functions.quantiles.column_quantiles`,
-    which switches to a bounded-memory method for very large columns.
+    Exact quartiles come from :func:`sparkprep.functions.quantiles.column_quantiles`.
 
     Values are the non-null, non-NaN ones; ``rows`` counts every row.
     """

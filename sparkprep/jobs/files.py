@@ -24,7 +24,7 @@ def write_catalog(spark: SparkSession, listing, cells) -> str:
     Readers take the latest run, so a rerun replaces the previous catalog
     without deleting anything."""
     catalog = catalog_files(listing, cells)
-    run = f"{time.strftime('%Y%m%dT%H%M%S')}{time.time_ns() % 1_000_000_000:09d}-{os.urandom(3).hex()}"
+    run = f"{time.time_ns():020d}-{os.urandom(3).hex()}"  # sorts by time whatever the local clock's zone
     root = catalog_root(spark)
     path = os.path.join(root, "catalog", f"run={run}")
     catalog.write.mode("error").parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 from sparkprep.operators import merge as M
@@ -23,25 +25,26 @@ def _merge_steps(spark: SparkSession, data_dir: str):
     return M.merge_tables(base, steps)
 
 
-def _run_merge(spark, data_dir):
+def _run_merge(spark: SparkSession, data_dir: str) -> str:
+    """Write the merged table and, beside it, the report of its steps; the folder of both."""
     merged, plan = _merge_steps(spark, data_dir)
     path = fresh_dir(spark, "merge_tables")
-    merged.write.mode("error").parquet(path)
-    return path, plan
+    merged.write.mode("error").parquet(os.path.join(path, "table"))
+    report = spark.createDataFrame(M.merge_report_rows(plan), M.MERGE_REPORT_SCHEMA)
+    report.coalesce(1).write.mode("error").parquet(os.path.join(path, "report"))  # keeps the order of steps
+    return path
 
 
 def merge_tables_job(spark, data_dir):
     """Accounts, then region profiles, left-joined onto the survey; the merged
-    table is written and read back."""
-    path, _ = _run_merge(spark, data_dir)
-    return spark.read.parquet(path)
+    table is written, with the report of its steps beside it, and read back."""
+    return spark.read.parquet(os.path.join(_run_merge(spark, data_dir), "table"))
 
 
 def merge_report_job(spark, data_dir):
     """Rows before and after, unmatched rows and nulls per added column for
     each step of the survey merge, observed while the merge is written."""
-    _, plan = _run_merge(spark, data_dir)
-    return spark.createDataFrame(M.merge_report_rows(plan), M.MERGE_REPORT_SCHEMA)
+    return spark.read.parquet(os.path.join(_run_merge(spark, data_dir), "report"))
 
 
 def concat_tables_job(spark, data_dir):

@@ -1,5 +1,5 @@
-"""Streaming jobs over the readings feed (the ``readings`` Parquet file as a
-stream source), each run to completion and then read back."""
+"""Streaming jobs over the readings feed (the ``readings`` table as a stream
+source), each run to completion and then read back."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from sparkprep.streaming import readings as R
 
 def _source(spark, data_dir):
     schema = read_table(spark, data_dir, "readings").schema
-    return R.feed(spark, data_dir, schema, pattern="readings.parquet")
+    return R.table_feed(spark, os.path.join(data_dir, "readings.parquet"), schema)
 
 
 def _paths(spark, label):

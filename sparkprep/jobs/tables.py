@@ -129,9 +129,11 @@ def classify_table_structure_job(spark, data_dir):
 # ---------------------------------------------------------------- missing values
 
 def drop_missing_columns_job(spark, data_dir):
-    """Drop survey columns over 30% missing; write the rest, return decisions."""
+    """Drop survey columns over 30% missing; write the rest and a log with the
+    reason for each dropped column, return decisions."""
     narrowed, decisions = I.drop_missing_columns(_respondents(spark, data_dir), 0.3, exclude=["resp_id"])
     _write(narrowed, spark, "drop_missing_columns")
+    _write(I.drop_log(decisions, 0.3), spark, "dropped_columns_log")
     return decisions
 
 
@@ -158,7 +160,8 @@ def impute_median_by_group_job(spark, data_dir):
 
 def interpolate_series_job(spark, data_dir):
     """Interpolate sensor 7's temperature along its readings."""
-    series = _ordered_readings(spark, data_dir).where(F.col("sensor_id") == 7)
+    series = _readings(spark, data_dir).where(F.col("sensor_id") == 7) \
+        .withColumn("__stored", F.monotonically_increasing_id())
     return I.interpolate(series, ["temp_c"], SENSOR_ORDER).select("read_at", "ingested_at", "temp_c")
 
 
@@ -251,9 +254,10 @@ def outliers_iqr_job(spark, data_dir):
 
 
 def outliers_auto_job(spark, data_dir):
-    """Detector choice for the readings panel; flags are kept on the table."""
-    df = _readings(spark, data_dir)
-    _, _, log = O.outliers_auto(df, SENSOR_MEASURES, structure="panel")
+    """Detector choice for the readings panel; the table is written with a flag
+    column per checked column."""
+    flagged, _, log = O.outliers_auto(_readings(spark, data_dir), SENSOR_MEASURES, structure="panel")
+    _write(flagged, spark, "outliers_auto")
     return log
 
 

@@ -12,27 +12,28 @@ after centring, again in Arrow batches with a broadcast (d x k) matrix.
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_ROWS = 256
 
-_PARTIAL = T.StructType([T.StructField("block", T.IntegerType()), T.StructField("n", T.LongType()),
-                         T.StructField("data", T.BinaryType())])
+_PARTIAL = T.StructType([T.StructField("task", T.IntegerType()), T.StructField("block", T.IntegerType()),
+                         T.StructField("n", T.LongType()), T.StructField("data", T.BinaryType())])
 
 
-def covariance(df: DataFrame, array_col: str, d: int,
-               max_partials: int = 256) -> tuple[np.ndarray, np.ndarray, int]:
+def covariance(df: DataFrame, array_col: str, d: int, fan_in: int = 32) -> tuple[np.ndarray, np.ndarray, int]:
     """(column means, sample covariance, row count) of a length-d array column.
 
-    Each partial sum is d x d, so the input is coalesced (without a shuffle)
-    to at most ``max_partials`` tasks; the shuffled partials then stay at
-    ``max_partials * d * d`` doubles however many input splits there are.
+    Every input task emits its d x d sums in row blocks.  They are added up in a
+    tree: a group gets the same block of at most ``fan_in`` tasks, and the sums
+    of the groups go on to the next level until one is left.
     """
     blocks = (d + BLOCK_ROWS - 1) // BLOCK_ROWS
 
     def partial(batches):
+        task = TaskContext.get().partitionId()
         gram = np.zeros((d, d))
         sums = np.zeros(d)
         n = 0
@@ -42,20 +43,26 @@ def covariance(df: DataFrame, array_col: str, d: int,
                 gram += x.T @ x
                 sums += x.sum(axis=0)
                 n += len(x)
-        rows = [(b, n, gram[b * BLOCK_ROWS:(b + 1) * BLOCK_ROWS].tobytes()) for b in range(blocks)]
-        rows.append((blocks, n, sums.tobytes()))
-        yield pd.DataFrame(rows, columns=["block", "n", "data"])
+        rows = [(task, b, n, gram[b * BLOCK_ROWS:(b + 1) * BLOCK_ROWS].tobytes()) for b in range(blocks)]
+        rows.append((task, blocks, n, sums.tobytes()))
+        yield pd.DataFrame(rows, columns=["task", "block", "n", "data"])
 
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
         total = None
         for raw in pdf["data"]:
             part = np.frombuffer(raw, dtype=float)
             total = part.copy() if total is None else total + part
-        return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "n": [int(pdf["n"].sum())],
+        return pd.DataFrame({"task": [int(pdf["task"].iloc[0])], "block": [int(pdf["block"].iloc[0])], "n": [int(pdf["n"].sum())],
                              "data": [total.tobytes()]})
 
-    summed = (df.select(array_col).coalesce(max_partials).mapInPandas(partial, _PARTIAL)
-              .groupBy("block").applyInPandas(add, _PARTIAL).collect())
+    rows = df.select(array_col)
+    tasks = rows.rdd.getNumPartitions()
+    sums = rows.mapInPandas(partial, _PARTIAL)
+    while tasks > 0:
+        sums = sums.withColumn("task", F.floor(F.col("task") / fan_in).cast("int"))
+        sums = sums.groupBy("task", "block").applyInPandas(add, _PARTIAL)
+        tasks = (tasks - 1) // fan_in
+    summed = sums.collect()
     parts = {r["block"]: np.frombuffer(r["data"], dtype=float) for r in summed}
     n = next(r["n"] for r in summed if r["block"] == blocks)
     gram = np.concatenate([parts[b] for b in range(blocks)]).reshape(d, d)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +9,16 @@ READERS = {"parquet": "parquet", "json": "json", "orc": "orc"}
 
 
 def list_tables(spark: SparkSession, folder: str) -> list[tuple[str, str, str]]:
-    """``(name, path, format)`` for each table file directly in ``folder``,
-    listed through Spark's file source so any file system works."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
-               .load(folder).select("path"))
+    """``(name, path, format)`` for each table directly in ``folder``, stored as
+    a file or as a folder of part files, on any file system Spark reads."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
     found = []
-    for r in listing.collect():
-        base = r["path"].rstrip("/").rsplit("/", 1)[-1]
+    for path in (e.getPath().toString() for e in entries):
+        base = path.rstrip("/").rsplit("/", 1)[-1]
         stem, _, ext = base.rpartition(".")
         if stem and ext.lower() in READERS:
-            found.append((stem, r["path"], READERS[ext.lower()]))
+            found.append((stem, path, READERS[ext.lower()]))
     return sorted(found)
 
 
@@ -42,6 +40,3 @@ def load_table_folder(spark: SparkSession, folder: str, min_tables: int = 2) ->
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-

@@ -47,6 +47,16 @@ def feed(spark: SparkSession, folder: str, schema, pattern: str = "*.parquet",
             .option("pathGlobFilter", pattern).parquet(folder))
 
 
+def table_feed(spark: SparkSession, path: str, schema, files_per_trigger: int = 256) -> DataFrame:
+    """One Parquet table as a stream, whether ``path`` is a file or a folder of part files.
+
+    As a glob the path matches itself; the source then reads a single file and
+    looks inside a folder alike.
+    """
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def _run(writer, available_now: bool = True):
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:

@@ -175,6 +175,25 @@ def test_bracket_quantiles_are_exact(spark, sf001):
     got = {r.sensor_id: r.q for r in exact_quantiles(df, x, probs, ["sensor_id"], accuracy=20).collect()}
     for r in ref:
         assert np.allclose(got[r.sensor_id], r.q)
-    n = df.agg(F.count(x)).first()[0]
-    forced = column_quantiles(df, {"p": x}, probs, {"p": n}, limit=10)["p"]
-    assert np.allclose(forced, df.agg(F.percentile(x, probs)).first()[0])
+    columns = {"power": x, "few values": F.round(x / 5), "one value": F.lit(3.0), "none": F.lit(None).cast("double")}
+    counts = df.agg(*[F.count(c) for c in columns.values()]).first()
+    for options in ({}, {"accuracy": 20, "bracket_rows": 10}):
+        found = column_quantiles(df, columns, probs, dict(zip(columns, counts, strict=True)), **options)
+        for name, c in columns.items():
+            expected = df.agg(F.percentile(c, probs)).first()[0]
+            assert found[name] is expected is None or np.allclose(found[name], expected)
+
+
+def test_quantiles_of_few_values(spark):
+    from pyspark.sql import functions as F
+    from sparkprep.functions.quantiles import column_quantiles, exact_quantiles
+    probs = [0.0, 0.25, 0.305, 0.5, 0.75, 1.0]
+    rows = [(n, float(v * v % 17)) for n in range(1, 40) for v in range(n)] + [(None, 1.0), (None, 2.0), (50, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    expected = {r.g: r.q for r in df.where("v is not null").groupBy("g").agg(F.percentile("v", probs).alias("q")).collect()}
+    found = {r.g: r.q for r in exact_quantiles(df, F.col("v"), probs, ["g"]).collect()}
+    assert found.keys() == expected.keys()
+    assert all(np.allclose(found[g], expected[g]) for g in found)
+    for n in (1, 2, 3, 10, 11):
+        own = df.where(F.col("g") == n)
+        assert np.allclose(column_quantiles(own, {"v": F.col("v")}, probs, {"v": n})["v"], expected[n])
