@@ -37,7 +37,7 @@ REGION_ROWS = 1024
 #: Signature coordinates that must agree for a candidate: at a similarity of 0.85, 54 are expected.
 AGREE = 40
 #: Shingles of a cluster that one task compares at a time.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 2_000_000
 SIMILAR = 85
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63],
@@ -128,12 +128,15 @@ def _clusters(n: int, similar: Callable[[int], np.ndarray]) -> np.ndarray:
 
 
 def _regions(marks: np.ndarray, depth: int) -> Iterator[tuple[int, int, int]]:
-    """Split a sorted run of signatures at ever deeper prefixes until each part is small."""
+    """Split a sorted run of signatures at ever deeper prefixes until each part is small.
+
+    Where whole signatures are equal, parts are cut by size.
+    """
     stack = [(0, len(marks), depth)]
     while stack:
         a, b, depth = stack.pop()
         if b - a <= REGION_ROWS or depth == marks.shape[1]:
-            yield a, b, depth
+            yield from ((x, min(x + REGION_ROWS, b), depth) for x in range(a, b, REGION_ROWS))
             continue
         cuts = a + np.flatnonzero(marks[a + 1:b, depth] != marks[a:b - 1, depth]) + 1
         edges = [a, *cuts.tolist(), b]
@@ -160,7 +163,7 @@ def _candidates(forest: DataFrame) -> DataFrame:
             other, region = np.arange(len(places)), np.empty(len(places), object)
             for a, b, depth in _regions(marks, DEPTH):
                 part = marks[a:b]
-                region[a:b] = places[a][:1 + 4 * depth]
+                region[a:b] = places[a][:1 + 4 * depth] + (b"" if depth < HASHES else a.to_bytes(4))
                 if depth == HASHES:
                     other[a:b] = a
                 else:
@@ -219,6 +222,19 @@ def _confirmed(texts: DataFrame) -> DataFrame:
             .mapInArrow(run, f"id {kind}, other {kind}"))
 
 
+def _centres(members: DataFrame) -> DataFrame:
+    """For each ``component``, the ``id`` whose signature has most of what is common in its cluster."""
+    coordinate = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(HASHES - 1)),
+                                          lambda k: F.substring("signature", k * 4 + 1, F.lit(4)))).alias("k", "value")
+    each = members.select("component", "id", coordinate)
+    common = (each.groupBy("component", "k", "value").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("component", "k").agg(F.max(F.struct("n", "value")).alias("top"))
+              .select("component", "k", F.col("top.value").alias("value")))
+    return (each.join(common, ["component", "k", "value"]).groupBy("component", "id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("component").agg(F.min(F.struct(-F.col("n"), F.col("id"))).alias("best"))
+            .select("component", "best.id"))
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of similar texts that each document belongs to.
 
@@ -229,7 +245,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shingles and stand alone.  Rows that share an id are one document.
 
     A cluster with more than ``BLOCK_SHINGLES`` shingles is compared region by
-    region in all sorted orders instead of as a whole.
+    region in all sorted orders instead of as a whole, each region together with
+    the cluster's centre.  Two texts that differ from the centre in different
+    places can only be linked if both are linked with it; texts that share their
+    differences meet in a region.
     """
     marks = materialise(signatures(docs, id_col, text_col), "signatures")
     sets = materialise(marks.filter("n_shingles > 0 and id is not null").groupBy("set", "signature")
@@ -242,8 +261,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     large = named.groupBy("component").agg(F.sum("n_shingles").alias("total")).filter(F.col("total") > BLOCK_SHINGLES)
     whole = named.join(large, "component", "left_anti").select(
         F.col("node").alias("id"), F.col("component").cast("string").cast("binary").alias("block"))
-    parts = (named.join(large, "component", "left_semi").select(F.col("node").alias("id"))
+    split = (named.join(large, "component", "left_semi").select("component", F.col("node").alias("id"))
              .join(candidates.select("id", F.col("region").alias("block")).distinct(), "id"))
+    centres = _centres(split.select("component", "id").distinct().join(sets.select("id", "signature"), "id"))
+    parts = split.select("id", "block").unionByName(
+        split.select("component", "block").distinct().join(centres, "component").select("id", "block")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     links = _confirmed(whole.unionByName(parts).join(texts, "id"))
     groups = connected_components(links).toDF("first", "component_id")
