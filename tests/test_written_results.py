@@ -84,3 +84,12 @@ def test_panel_texts_stay_with_their_entity(spark):
     assert [r.method for r in log.collect()] == ["forward_fill"]
     assert {(r.e, r.s): r.t for r in filled.collect()} == {
         ("a", 1): "ok", ("a", 2): "ok", ("b", 1): None, ("b", 2): "bad", ("b", 3): "bad", ("c", 1): "ok", ("d", 1): "ok"}
+
+
+def test_the_whole_flow_merges_what_it_cleaned(spark, sf0001, tmp_path):
+    from sparkprep.plans.prepare import prepare_folder
+    made = {r.artifact: r for r in prepare_folder(spark, sf0001, str(tmp_path / "out")).collect()}
+    cleaned, merged = (spark.read.parquet(made[name].path) for name in ("respondents_cleaned", "merged"))
+    assert "region_name" in merged.columns and merged.where("income is null").count() == 0
+    assert merged.select("resp_id", "income").exceptAll(cleaned.select("resp_id", "income")).distinct().join(
+        cleaned.select("resp_id", "income"), ["resp_id", "income"], "left_anti").count() == 0
