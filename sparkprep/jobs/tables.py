@@ -10,6 +10,7 @@ from sparkprep.operators import outliers as O
 from sparkprep.operators import profile as P
 from sparkprep.operators import scale as S
 from sparkprep.operators.catalog import classify_structure
+from sparkprep.functions.columns import present
 from sparkprep.session import fresh_dir, read_table
 
 SURVEY_MEASURES = ["age", "income", "spend_month", "savings", "household_size", "satisfaction",
@@ -159,10 +160,12 @@ def impute_median_by_group_job(spark, data_dir):
 
 
 def interpolate_series_job(spark, data_dir):
-    """Interpolate sensor 7's temperature along its readings."""
-    series = _readings(spark, data_dir).where(F.col("sensor_id") == 7) \
-        .withColumn("__stored", F.monotonically_increasing_id())
-    return I.interpolate(series, ["temp_c"], SENSOR_ORDER).select("read_at", "ingested_at", "temp_c")
+    """Interpolate sensor 7's temperature along its readings; of readings taken and
+    delivered at the same moment, the lower comes first and gaps last."""
+    series = _readings(spark, data_dir).where(F.col("sensor_id") == 7)
+    series = series.withColumns({"__gap": present(series, "temp_c").isNull(), "__first": F.col("temp_c")})
+    return I.interpolate(series, ["temp_c"], ["read_at", "ingested_at", "__gap", "__first"]) \
+        .select("read_at", "ingested_at", "temp_c")
 
 
 def interpolate_panel_job(spark, data_dir):

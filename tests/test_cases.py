@@ -138,14 +138,25 @@ def test_han_segmentation_with_user_words(spark):
     doc = spark.createDataFrame([(1, "数据分析")], "doc_id long, text string")
     plain = text.tokenize(doc, text.dictionary(words)).orderBy("pos")
     assert [r.token for r in plain.collect()] == ["数据", "分析"]
-    # A user word without a frequency gets the dictionary total (200 here):
-    # ln 200 beats four unknown characters (4 x ln 1) but not 2 x ln 100.
-    lists = spark.createDataFrame([("user_words", " 数据分析 "), ("user_words", "甲乙丙丁")],
+    # A longer user word without a frequency wins wherever it fits; one with a frequency
+    # competes by it; a single character without one changes nothing.
+    lists = spark.createDataFrame([("user_words", " 数据分析 "), ("user_words", "甲乙丙丁"), ("user_words", "数"),
+                                   ("user_words", "乙丙 1"), ("user_words", "乙丙"), ("user_words", "丁戊己")],
                                   "list_name string, entry string")
     user_dict = text.dictionary_with_user_words(words, lists)
-    both = spark.createDataFrame([(1, "数据分析"), (2, "甲乙丙丁")], "doc_id long, text string")
+    both = spark.createDataFrame([(1, "数据分析数据"), (2, "甲乙丙丁戊己"), (3, "乙丙丁")], "doc_id long, text string")
     got = {(r.doc_id, r.pos): r.token for r in text.tokenize(both, user_dict).collect()}
-    assert got == {(1, 0): "数据", (1, 1): "分析", (2, 0): "甲乙丙丁"}
+    assert got == {(1, 0): "数据分析", (1, 1): "数据", (2, 0): "甲乙丙丁", (2, 1): "戊", (2, 2): "己",
+                   (3, 0): "乙丙", (3, 1): "丁"}
+
+
+def test_long_han_run_is_split_in_linear_work(spark):
+    # Made-up run without a single cut that no word crosses.
+    words = spark.createDataFrame([("甲乙", 5), ("乙甲", 7), ("乙甲乙", 50)], "word string, freq long")
+    doc = spark.createDataFrame([(1, "甲乙" * 50_000)], "doc_id long, text string")
+    tokens = [r.token for r in text.tokenize(doc, words).orderBy("pos").collect()]
+    assert "".join(tokens) == "甲乙" * 50_000
+    assert tokens[:4] == ["甲", "乙甲乙", "甲", "乙甲乙"]
 
 
 def test_tfidf_example(spark):
