@@ -14,7 +14,7 @@ import argparse
 import importlib
 
 MODULES = ["sparkprep.jobs.tables", "sparkprep.jobs.merging", "sparkprep.jobs.text",
-           "sparkprep.jobs.files", "sparkprep.jobs.series", "sparkprep.jobs.streams",
+           "sparkprep.jobs.files", "sparkprep.jobs.series", "sparkprep.jobs.streams", "sparkprep.jobs.checking",
            "sparkprep.plans.jobs"]
 
 

@@ -4,6 +4,8 @@ Each constant runs over the Parquet tables registered as views under their
 table names and returns the same columns as the job of the same name.
 """
 
+from sparkprep.jobs.checking import ASSESS_DATA_QUALITY_SQL, BUILD_MODEL_TABLE_SQL, COMPARE_MERGE_KEYS_SQL
+
 RESPONDENT_COLUMNS = ["resp_id", "region_code", "gender", "age", "income", "spend_month", "savings",
                       "household_size", "satisfaction", "tenure_months", "visits", "distance_km",
                       "credit_score", "debt_ratio", "promo_clicks", "education", "occupation",
@@ -293,6 +295,9 @@ FROM image_records WHERE len(pixels) = 3072 ORDER BY image_id LIMIT 20
 """
 
 ORACLES = {
+    "assess_data_quality": ASSESS_DATA_QUALITY_SQL,
+    "build_model_table": BUILD_MODEL_TABLE_SQL,
+    "compare_merge_keys": COMPARE_MERGE_KEYS_SQL,
     "missing_rates": MISSING_RATES_SQL,
     "incomplete_columns": INCOMPLETE_COLUMNS_SQL,
     "high_cardinality_columns": HIGH_CARDINALITY_COLUMNS_SQL,

@@ -1,12 +1,19 @@
-"""Streaming jobs over the readings feed (the ``readings`` table as a stream
-source), each run to completion and then read back."""
+"""Streaming jobs over the readings feed and the survey (their tables as stream
+sources), each run to completion and then read back."""
 
 from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from sparkprep.session import fresh_dir, read_table
 from sparkprep.streaming import readings as R
+from sparkprep.streaming import responses as N
+
+RESPONSE_MEASURES = ["age", "income", "spend_month", "satisfaction", "distance_km", "credit_score", "debt_ratio"]
+#: Responses from this moment on are new; earlier ones are history.
+NEW_SINCE = "2026-03-01 00:00:00+00:00"
 
 
 def _source(spark, data_dir):
@@ -39,3 +46,16 @@ def stream_missing_rates_job(spark, data_dir):
     out, ckpt = _paths(spark, "stream_missing")
     R.missing_counts(_source(spark, data_dir), out, ckpt)
     return R.missing_rates(spark, out)
+
+
+def stream_clean_new_responses_job(spark, data_dir):
+    """New survey responses filled and scaled by constants of the earlier ones, as they stream in."""
+    survey = read_table(spark, data_dir, "respondents")
+    past = F.coalesce(F.col("surveyed_at") < F.lit(NEW_SINCE).cast("timestamp"), F.lit(False))
+    out, ckpt = _paths(spark, "stream_responses")
+    constants = N.fit_constants(survey.where(past), RESPONSE_MEASURES, os.path.join(os.path.dirname(out), "constants"))
+    stream = R.table_feed(spark, os.path.join(data_dir, "respondents.parquet"), survey.schema).where(~past)
+    N.clean_stream(stream, constants, RESPONSE_MEASURES, ["resp_id", "surveyed_at"], out, ckpt)
+    keys = survey.select("resp_id", "surveyed_at").schema.fields
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in keys] + [f"{n} double" for n in RESPONSE_MEASURES])
+    return spark.read.schema(schema).parquet(out)

@@ -10,9 +10,12 @@ which stay distributed.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,19 +58,42 @@ def incomplete_columns(df: DataFrame, columns: Sequence[str] | None = None) -> D
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[int, dict[str, int]]:
-    """Exact distinct non-null values per column (NaN read as null)."""
+    """Exact distinct non-null values per column (NaN read as null).
+
+    Each column is grouped on its own, so its scan reads that column alone and no
+    row is copied once per column.
+    """
     names = _columns(df, columns)
-    row = df.agg(F.count(F.lit(1)).alias("__rows"), *[
-        F.count_distinct(present(df, n)).alias(f"d{i}") for i, n in enumerate(names)
-    ]).first()
-    return row["__rows"], {n: row[f"d{i}"] for i, n in enumerate(names)}
+    parts = [df.agg(F.lit(-1).alias("i"), F.count(F.lit(1)).alias("n"))]
+    for i, n in enumerate(names):
+        values = df.select(present(df, n).alias("v")).where(F.col("v").isNotNull()).distinct()
+        parts.append(values.agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n")))
+    found = dict(reduce(DataFrame.union, parts).collect())
+    return found[-1], {n: found[i] for i, n in enumerate(names)}
+
+
+def near_unique(df: DataFrame, columns: Sequence[str], threshold: float) -> set[str]:
+    """The columns whose distinct values exceed ``threshold`` times the rows.
+
+    One pass of sketches settles the clear cases; columns within five standard
+    errors of the threshold are counted exactly.
+    """
+    error = 0.02
+    if not columns:
+        return set()
+    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.approx_count_distinct(present(df, c), error).alias(f"d{i}")
+                                                 for i, c in enumerate(columns)]).first()
+    ratio = {c: row[f"d{i}"] / max(row["n"], 1) for i, c in enumerate(columns)}
+    close = [c for c in columns if abs(ratio[c] - threshold) <= 5 * error * ratio[c]]
+    exact = distinct_counts(df, close)[1] if close else {}
+    return {c for c in columns if (exact[c] > threshold * row["n"] if c in exact else ratio[c] > threshold)}
 
 
 def high_cardinality_columns(df: DataFrame, columns: Sequence[str] | None = None,
                              threshold: float = 0.9, exact: bool = True) -> DataFrame:
     """Flag columns whose distinct values exceed ``threshold`` times the rows.
 
-    Exact counts shuffle every distinct value of every column; with
+    Exact counts shuffle the distinct values of every column; with
     ``exact=False`` one pass of HyperLogLog sketches (2% relative error)
     screens very wide or very large tables instead.
     """
@@ -227,19 +253,20 @@ def value_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         specs.append((name, k, lo, hi))
     if not specs:
         return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, count bigint")
-    bin_exprs = []
-    for name, k, lo, hi in specs:
-        x = as_double(df, name)
-        step = (hi - lo) / k
-        edge = lambda i: F.when(i >= k, F.lit(hi)).otherwise(F.lit(lo) + i.cast("double") * F.lit(step))
-        raw = F.floor((x - F.lit(lo)) * F.lit(k / (hi - lo))).cast("int")
-        idx = F.least(F.greatest(raw, F.lit(0)), F.lit(k - 1))
-        idx = F.when(x < edge(idx), idx - 1).otherwise(idx)
-        idx = F.when((x >= edge(idx + 1)) & (idx != k - 1), idx + 1).otherwise(idx)
-        bin_exprs.append(F.struct(F.lit(name).alias("column_name"),
-                                  F.when(x.isNotNull(), idx + 1).alias("bin")))
-    counts = (df.select(F.explode(F.array(*bin_exprs)).alias("b"))
-              .select("b.column_name", "b.bin").where(F.col("bin").isNotNull())
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), as_double(df, name).alias("x"), F.lit(k).alias("k"),
+                 F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi")) for name, k, lo, hi in specs])))
+    cells = cells.where(F.col("x").isNotNull())
+    k, lo, hi, x, i = (F.col(c) for c in ("k", "lo", "hi", "x", "i"))
+
+    def edge(at: Column) -> Column:
+        return F.when(at >= k, hi).otherwise(lo + at.cast("double") * ((hi - lo) / k))
+
+    # A guess by division, then at most one bin to either side by the edges themselves.
+    guess = F.floor((x - lo) * (k / (hi - lo))).cast("int")
+    cells = cells.withColumn("i", F.least(F.greatest(guess, F.lit(0)), k - 1))
+    step = F.when(x < edge(i), -1).when((x >= edge(i + 1)) & (i != k - 1), 1).otherwise(0)
+    counts = (cells.select("column_name", (i + step + 1).alias("bin"))
               .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count")))
     bins = spark.createDataFrame(
         [(name, i, lo + (i - 1) * (hi - lo) / k, hi if i == k else lo + i * (hi - lo) / k)
@@ -253,40 +280,36 @@ def value_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def density_curve(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced values from min to max.
 
-    Bandwidth is the sample deviation times n^(-1/5).  Equal values are
-    grouped first, so the kernel work scales with the distinct values, not the
-    rows; each distinct value then contributes to every grid point and the
-    sums combine map-side.
+    Bandwidth is the sample deviation times n^(-1/5).  Every task adds up the kernels
+    of its rows on the grid, so one row per column and point leaves it.
     """
-    spark = _spark(df)
     stats = profile(df, columns, quantiles=False, small_sample=False)
-    specs = []
-    for name in columns:
-        s = stats[name]
-        # Two or more distinct values exactly when min < max.
-        if not s.n or s.min is None or not s.min < s.max:
-            continue
-        h = s.std_samp * s.n ** (-0.2)
-        specs.append((name, s.n, s.min, s.max, h))
+    # Two or more distinct values exactly when min < max.
+    specs = {c: (np.linspace(s.min, s.max, points), s.std_samp * s.n ** -0.2, s.n)
+             for c, s in stats.items() if s.n and s.min is not None and s.min < s.max}
+    out = "column_name string, point int, x double, density double"
     if not specs:
-        return spark.createDataFrame([], "column_name string, point int, x double, density double")
-    values = (_long_values(df, [s[0] for s in specs], "double")
-              .where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w")))
-    params = spark.createDataFrame(
-        [(name, float(n), lo, hi, h) for name, n, lo, hi, h in specs],
-        "column_name string, n double, lo double, hi double, h double")
-    # One row per column: a bounded lookup, broadcast to the grouped values.
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda j: F.struct(
-        j.alias("point"),
-        (F.col("lo") + (F.col("hi") - F.col("lo")) * j.cast("double") / F.lit(points - 1)).alias("x")))
-    norm = math.sqrt(2.0 * math.pi)
-    return (values.join(F.broadcast(params), "column_name")
-            .select("column_name", "value", "w", "n", "h", F.explode(grid).alias("g"))
-            .select("column_name", F.col("g.point").alias("point"), F.col("g.x").alias("x"),
-                    (F.col("w") * F.exp(-F.pow((F.col("g.x") - F.col("value")) / F.col("h"), 2) / 2.0)
-                     / (F.col("h") * F.lit(norm) * F.col("n"))).alias("k"))
-            .groupBy("column_name", "point", "x").agg(F.sum("k").alias("density")))
+        return _spark(df).createDataFrame([], out)
+    names = list(specs)
+
+    def kernels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((len(names), points))
+        for pdf in batches:
+            for i, name in enumerate(names):
+                grid, h, _ = specs[name]
+                values, weights = np.unique(pdf.iloc[:, i].dropna().to_numpy(), return_counts=True)
+                for at in range(0, len(values), 1024):
+                    z = (values[at:at + 1024, None] - grid) / h
+                    sums[i] += weights[at:at + 1024] @ np.exp(-0.5 * z * z)
+        yield pd.DataFrame({"i": np.repeat(np.arange(len(names)), points), "point": np.tile(np.arange(points), len(names)),
+                            "s": sums.ravel()})
+
+    sums = (df.select(*[as_double(df, name).alias(f"v{i}") for i, name in enumerate(names)])
+            .mapInPandas(kernels, "i int, point int, s double").groupBy("i", "point").agg(F.sum("s").alias("s")))
+    scale = _spark(df).createDataFrame(
+        [(i, p, name, float(x), float(h * math.sqrt(2.0 * math.pi) * n)) for i, (name, (grid, h, n)) in enumerate(specs.items())
+         for p, x in enumerate(grid)], "i int, point int, column_name string, x double, area double")
+    return sums.join(scale, ["i", "point"]).select("column_name", "point", "x", (F.col("s") / F.col("area")).alias("density"))
 
 
 def box_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -418,7 +441,6 @@ def prune_columns(df: DataFrame, protect: Sequence[str] = (), columns: Sequence[
     for i, n in enumerate(check):
         dtype = df.schema[n].dataType
         exprs.append(F.count_if(present(df, n).isNull()).alias(f"m{i}"))
-        exprs.append(F.count_distinct(present(df, n)).alias(f"d{i}"))
         if isinstance(dtype, T.BooleanType):
             exprs.append(F.count_if(~col(n)).alias(f"z{i}"))
         elif is_numeric(dtype):
@@ -430,8 +452,9 @@ def prune_columns(df: DataFrame, protect: Sequence[str] = (), columns: Sequence[
     if any(row[f"m{i}"] for i in range(len(check))):
         return df, spark.createDataFrame([], schema)
     log = []
+    unique = near_unique(df, check, cardinality)
     for i, n in enumerate(check):
-        high = row[f"d{i}"] > cardinality * rows
+        high = n in unique
         sparse = rows > 0 and (rows - row[f"z{i}"]) / rows < sparsity
         if high or sparse:
             log.append((n, "high_cardinality" if high else "sparse"))
