@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkprep.llm.common import materialise, utf8
@@ -127,16 +127,16 @@ def _clusters(n: int, similar: Callable[[int], np.ndarray]) -> np.ndarray:
     return root
 
 
-def _regions(marks: np.ndarray, depth: int) -> Iterator[tuple[int, int, int]]:
-    """Split a sorted run of signatures at ever deeper prefixes until each part is small.
+def _regions(marks: np.ndarray, depth: int, most: int) -> Iterator[tuple[int, int, int]]:
+    """Split a sorted run of signatures at ever deeper prefixes until each has ``most`` rows or fewer.
 
     Where whole signatures are equal, parts are cut by size.
     """
     stack = [(0, len(marks), depth)]
     while stack:
         a, b, depth = stack.pop()
-        if b - a <= REGION_ROWS or depth == marks.shape[1]:
-            yield from ((x, min(x + REGION_ROWS, b), depth) for x in range(a, b, REGION_ROWS))
+        if b - a <= most or depth == marks.shape[1]:
+            yield from ((x, min(x + most, b), depth) for x in range(a, b, most))
             continue
         cuts = a + np.flatnonzero(marks[a + 1:b, depth] != marks[a:b - 1, depth]) + 1
         edges = [a, *cuts.tolist(), b]
@@ -150,7 +150,7 @@ def _candidates(forest: DataFrame) -> DataFrame:
     may be cut between tasks anywhere; a pair is missed only where it is cut in
     every order.
     """
-    kind = dict(forest.dtypes)["id"]
+    kind, most = dict(forest.dtypes)["id"], REGION_ROWS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches, lambda b: [x[:1 + 4 * DEPTH] for x in b.column("place").to_pylist()]):
@@ -161,7 +161,7 @@ def _candidates(forest: DataFrame) -> DataFrame:
             marks = marks.astype(np.uint32)
             ids = rows.column("id").combine_chunks()
             other, region = np.arange(len(places)), np.empty(len(places), object)
-            for a, b, depth in _regions(marks, DEPTH):
+            for a, b, depth in _regions(marks, DEPTH, most):
                 part = marks[a:b]
                 region[a:b] = places[a][:1 + 4 * depth] + (b"" if depth < HASHES else a.to_bytes(4))
                 if depth == HASHES:
@@ -235,6 +235,54 @@ def _centres(members: DataFrame) -> DataFrame:
             .select("component", "best.id"))
 
 
+def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows (id, block): blocks that hold every pair of similar texts from different groups of a cluster.
+
+    ``members`` has the ``component`` (cluster), ``id`` and ``group`` of each text.
+    Shingles are put in one order, those of a single group first, then the rare
+    ones.  The first shingle that two similar sets share stands so early in both
+    that all the shingles they must share still fit behind it, so only texts with
+    such a shingle are compared.  One of the two is outside the cluster's largest
+    group, which is never paired with itself.
+    """
+    kind = dict(members.dtypes)["id"]
+    sizes = members.groupBy("component", "group").agg(F.count(F.lit(1)).alias("n"))
+    largest = (sizes.groupBy("component").agg(F.max(F.struct("n", "group")).alias("top"), F.count(F.lit(1)).alias("groups"))
+               .filter("groups > 1").select("component", F.col("top.group").alias("largest")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                found = [shingles(x.as_py()) for x in part.column("text")]
+                n = np.array([len(x) for x in found])
+                rows = part.select(["component", "id", "group", "small"]).take(pa.array(np.repeat(np.arange(len(n)), n)))
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(np.repeat(n, n)), pa.array(np.concatenate(found).view(np.int64))],
+                    names=["component", "id", "group", "small", "size", "shingle"])
+
+    open_ = (members.join(largest, "component").withColumn("small", F.col("group") != F.col("largest"))
+             .join(texts, "id").dropDuplicates(["id"]).select("component", "id", "group", "small", "text"))
+    rows = materialise(open_.mapInArrow(run, f"component {kind}, id {kind}, group {kind}, small boolean, size long, shingle long"),
+                       "shingles")
+    spread = (rows.groupBy("component", "shingle")
+              .agg(F.count(F.lit(1)).alias("n"), (F.min("group") != F.max("group")).alias("shared")))
+    order = Window.partitionBy("component", "id").orderBy("shared", "n", "shingle")
+    early = (rows.join(spread, ["component", "shingle"]).withColumn("rest", F.col("size") - F.row_number().over(order) + 1)
+             .filter(F.col("shared") & (100 * F.col("rest") >= SIMILAR * F.col("size")))
+             .select("component", "shingle", "id", "group", "small", "size", "rest"))
+    early = materialise(early, "early")
+    a, b = early.filter("small").alias("a"), early.alias("b")
+    pairs = a.join(b, (F.col("a.component") == F.col("b.component")) & (F.col("a.shingle") == F.col("b.shingle"))
+                   & (F.col("a.group") != F.col("b.group"))
+                   & ((100 + SIMILAR) * F.least("a.rest", "b.rest") >= SIMILAR * (F.col("a.size") + F.col("b.size"))))
+    pairs = materialise(pairs.select(F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct(), "pairs")
+    parts = pairs.groupBy("id").agg(F.ceil(F.count(F.lit(1)) / REGION_ROWS).alias("parts"))
+    block = F.concat_ws("/", F.col("id").cast("string"), F.pmod(F.xxhash64("other"), "parts")).cast("binary")
+    blocks = pairs.join(parts, "id").select("id", "other", block.alias("block"))
+    return blocks.select("id", "block").distinct().unionByName(blocks.select(F.col("other").alias("id"), "block"))
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of similar texts that each document belongs to.
 
@@ -244,11 +292,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``kept`` (whether that is its own).  Null, empty and blank texts have no
     shingles and stand alone.  Rows that share an id are one document.
 
-    A cluster with more than ``BLOCK_SHINGLES`` shingles is compared region by
-    region in all sorted orders instead of as a whole, each region together with
-    the cluster's centre.  Two texts that differ from the centre in different
-    places can only be linked if both are linked with it; texts that share their
-    differences meet in a region.
+    All links inside a candidate cluster are found, whatever its size.  One with
+    more than ``BLOCK_SHINGLES`` shingles is too much for one task: it is first
+    compared region by region, each region together with the cluster's centre,
+    which joins most of it; then texts of the groups that remain are compared
+    across groups.
     """
     marks = materialise(signatures(docs, id_col, text_col), "signatures")
     sets = materialise(marks.filter("n_shingles > 0 and id is not null").groupBy("set", "signature")
@@ -267,8 +315,13 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     parts = split.select("id", "block").unionByName(
         split.select("component", "block").distinct().join(centres, "component").select("id", "block")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-    links = _confirmed(whole.unionByName(parts).join(texts, "id"))
-    groups = connected_components(links).toDF("first", "component_id")
+    groups = connected_components(_confirmed(whole.unionByName(parts).join(texts, "id")))
+    if not large.isEmpty():
+        members = (split.select("component", "id").distinct().join(groups.toDF("id", "group"), "id", "left")
+                   .withColumn("group", F.coalesce("group", "id")))
+        across = _confirmed(_across(materialise(members, "members"), texts).join(texts, "id"))
+        groups = connected_components(groups.toDF("id", "other").unionByName(across))
+    groups = groups.toDF("first", "component_id")
     firsts = sets.select("set", F.col("id").alias("first")).join(groups, "first", "left")
     own = F.col("id")
     return (marks.select("id", "n_shingles", "set").join(firsts, "set", "left")

@@ -107,6 +107,26 @@ def test_near_copies(docs, monkeypatch, limits):
     assert all(r.kept == (r.component_id == r.doc_id) for r in found)
 
 
+def test_near_copies_of_a_large_cluster_with_several_families(spark, monkeypatch):
+    """Members that are only linked through their own family's original are found in a cluster of any size."""
+    monkeypatch.setattr(near_dedup, "REGION_ROWS", 2)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 500)
+    dice = random.Random(8)
+    shared, rows = [f"s{i}" for i in range(225)], []
+    for family in range(3):
+        original = shared + [f"f{family}x{i}" for i in range(35)]
+        rows.append(original)
+        for copy in range(40):
+            words = list(original)
+            for place in dice.sample(range(0, 260, 7), 3):
+                words[place] = f"c{family}x{copy}x{place}"
+            rows.append(words)
+    dice.shuffle(rows)
+    docs = documents(spark, [(i, " ".join(words), None, None) for i, words in enumerate(rows)])
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_groups(docs).collect()}
+    assert found == jaccard_groups(texts_of(docs))
+
+
 def test_connected_components(spark):
     chain = [(i, i + 1) for i in range(30)] + [(100, 50), (50, 100), (7, 7)] + [(200, 200 + i) for i in range(1, 20)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
