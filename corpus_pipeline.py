@@ -25,8 +25,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document per group of similar texts."""
-    return near_dedup.drop_near_copies(docs)
+    """One document per group of texts that share 80% of their five-word shingles or more."""
+    return near_dedup.drop_near_copies(docs, similar=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

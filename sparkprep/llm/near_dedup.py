@@ -5,7 +5,7 @@ hashes.  The forest keeps the signatures in several sorted orders, each starting
 at another coordinate, so that similar documents stand next to each other.
 
 * A region of an order is a run of signatures with a common prefix.  It starts
-  at four coordinates and gets deeper wherever it holds too many documents.
+  at four coordinates (fewer for a lower similarity) and gets deeper wherever it holds too many documents.
 * Inside a region, documents whose signatures agree well are put into one
   cluster, and so are neighbours by longest common prefix across its parts.
   A cluster is only a candidate: it may join what is not similar enough.
@@ -31,13 +31,11 @@ from sparkprep.llm.components import connected_components
 SHINGLE = 5
 HASHES = 64
 ORDERS = 16
-DEPTH = 4
 #: Signatures compared with each other inside one region.
 REGION_ROWS = 1024
-#: Signature coordinates that must agree for a candidate: at a similarity of 0.85, 54 are expected.
-AGREE = 40
 #: Shingles of a cluster that one task compares at a time.
 BLOCK_SHINGLES = 2_000_000
+#: Percent of the union that two linked sets share, unless told otherwise.
 SIMILAR = 85
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63],
@@ -47,6 +45,17 @@ _SCALE = _RNG.integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1
 _SHIFT = _RNG.integers(0, 2**63, HASHES, np.uint64)
 
 
+def depth_for(similar: int) -> int:
+    """Coordinates that a region starts at, so that hardly any similar pair shares no region."""
+    return max((d for d in range(1, HASHES // ORDERS + 1) if (1 - (similar / 100)**d)**ORDERS < 2e-5), default=1)
+
+
+def agreement_for(similar: int) -> int:
+    """Coordinates that must agree for a candidate: five standard deviations below what is expected."""
+    share = similar / 100
+    return max(1, int(HASHES * share - 5 * (HASHES * share * (1 - share))**0.5))
+
+
 def shingles(text: bytes | None) -> np.ndarray:
     """The distinct five-word shingles of a text as sorted 64-bit hashes.
 
@@ -143,7 +152,7 @@ def _regions(marks: np.ndarray, depth: int, most: int) -> Iterator[tuple[int, in
         stack += [(x, y, depth + 1) for x, y in zip(edges, edges[1:], strict=False)]
 
 
-def _candidates(forest: DataFrame) -> DataFrame:
+def _candidates(forest: DataFrame, similar: int) -> DataFrame:
     """Rows (id, other, region): each signature of a region with one of its candidate cluster.
 
     ``forest`` holds ids and signatures in the sorted orders.  An order's rows
@@ -151,9 +160,10 @@ def _candidates(forest: DataFrame) -> DataFrame:
     every order.
     """
     kind, most = dict(forest.dtypes)["id"], REGION_ROWS
+    start, agree = depth_for(similar), agreement_for(similar)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _runs(batches, lambda b: [x[:1 + 4 * DEPTH] for x in b.column("place").to_pylist()]):
+        for rows in _runs(batches, lambda b: [x[:1 + 4 * start] for x in b.column("place").to_pylist()]):
             if rows.num_rows < 2:
                 continue
             places = rows.column("place").to_pylist()
@@ -161,14 +171,14 @@ def _candidates(forest: DataFrame) -> DataFrame:
             marks = marks.astype(np.uint32)
             ids = rows.column("id").combine_chunks()
             other, region = np.arange(len(places)), np.empty(len(places), object)
-            for a, b, depth in _regions(marks, DEPTH, most):
+            for a, b, depth in _regions(marks, start, most):
                 part = marks[a:b]
                 region[a:b] = places[a][:1 + 4 * depth] + (b"" if depth < HASHES else a.to_bytes(4))
                 if depth == HASHES:
                     other[a:b] = a
                 else:
-                    other[a:b] = a + _clusters(b - a, lambda i, part=part: (part == part[i]).sum(1) >= AGREE)
-            near = np.flatnonzero((marks[1:] == marks[:-1]).sum(1) >= AGREE)
+                    other[a:b] = a + _clusters(b - a, lambda i, part=part: (part == part[i]).sum(1) >= agree)
+            near = np.flatnonzero((marks[1:] == marks[:-1]).sum(1) >= agree)
             rest = near[region[near] != region[near + 1]]
             take = np.concatenate((np.arange(len(places)), rest + 1))
             yield pa.RecordBatch.from_arrays(
@@ -178,11 +188,11 @@ def _candidates(forest: DataFrame) -> DataFrame:
     return forest.mapInArrow(run, f"id {kind}, other {kind}, region binary")
 
 
-def _forest(sets: DataFrame) -> DataFrame:
+def _forest(sets: DataFrame, depth: int) -> DataFrame:
     """Signatures in every sorted order, without those whose first coordinates nobody shares."""
     width = 4 * HASHES
     step = width // ORDERS
-    order = F.explode(F.array(*[F.struct(F.lit(t).alias("order"), F.substring("signature", t * step + 1, 4 * DEPTH).alias("prefix"))
+    order = F.explode(F.array(*[F.struct(F.lit(t).alias("order"), F.substring("signature", t * step + 1, 4 * depth).alias("prefix"))
                                 for t in range(ORDERS)]))
     keys = sets.select("id", order.alias("k")).select("id", "k.order", "k.prefix")
     shared = keys.groupBy("order", "prefix").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
@@ -191,8 +201,8 @@ def _forest(sets: DataFrame) -> DataFrame:
     return keys.join(shared, ["order", "prefix"]).join(sets, "id").select("id", turned.alias("place"))
 
 
-def linked(found: list[np.ndarray]) -> np.ndarray:
-    """Components of sets whose intersection is at least 85% of their union, as the first member's number."""
+def linked(found: list[np.ndarray], percent: int) -> np.ndarray:
+    """Components of sets whose intersection is at least ``percent`` of their union, as the first member's number."""
     sizes = np.array([len(x) for x in found])
     keys, codes = np.unique(np.concatenate(found), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
@@ -201,12 +211,12 @@ def linked(found: list[np.ndarray]) -> np.ndarray:
         mark = np.zeros(len(keys), np.int32)
         mark[codes[starts[i]:starts[i] + sizes[i]]] = 1
         both = np.add.reduceat(mark[codes], starts)
-        return 100 * both >= SIMILAR * (sizes + sizes[i] - both)
+        return 100 * both >= percent * (sizes + sizes[i] - both)
 
     return _clusters(len(found), similar)
 
 
-def _confirmed(texts: DataFrame) -> DataFrame:
+def _confirmed(texts: DataFrame, similar: int) -> DataFrame:
     """Links (id, other) inside each block, decided on whole shingle sets."""
     kind = dict(texts.dtypes)["id"]
 
@@ -214,7 +224,7 @@ def _confirmed(texts: DataFrame) -> DataFrame:
         for rows in _runs(batches, lambda b: b.column("block").to_pylist()):
             if rows.num_rows < 2:
                 continue
-            root = linked([shingles(x.as_py()) for x in rows.column("text")])
+            root = linked([shingles(x.as_py()) for x in rows.column("text")], similar)
             ids = rows.column("id").combine_chunks()
             yield pa.RecordBatch.from_arrays([ids, ids.take(pa.array(root))], names=["id", "other"])
 
@@ -235,7 +245,7 @@ def _centres(members: DataFrame) -> DataFrame:
             .select("component", "best.id"))
 
 
-def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _across(members: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     """Rows (id, block): blocks that hold every pair of similar texts from different groups of a cluster.
 
     ``members`` has the ``component`` (cluster), ``id`` and ``group`` of each text.
@@ -269,13 +279,13 @@ def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"), (F.min("group") != F.max("group")).alias("shared")))
     order = Window.partitionBy("component", "id").orderBy("shared", "n", "shingle")
     early = (rows.join(spread, ["component", "shingle"]).withColumn("rest", F.col("size") - F.row_number().over(order) + 1)
-             .filter(F.col("shared") & (100 * F.col("rest") >= SIMILAR * F.col("size")))
+             .filter(F.col("shared") & (100 * F.col("rest") >= similar * F.col("size")))
              .select("component", "shingle", "id", "group", "small", "size", "rest"))
     early = materialise(early, "early")
     a, b = early.filter("small").alias("a"), early.alias("b")
     pairs = a.join(b, (F.col("a.component") == F.col("b.component")) & (F.col("a.shingle") == F.col("b.shingle"))
                    & (F.col("a.group") != F.col("b.group"))
-                   & ((100 + SIMILAR) * F.least("a.rest", "b.rest") >= SIMILAR * (F.col("a.size") + F.col("b.size"))))
+                   & ((100 + similar) * F.least("a.rest", "b.rest") >= similar * (F.col("a.size") + F.col("b.size"))))
     pairs = materialise(pairs.select(F.col("a.id").alias("id"), F.col("b.id").alias("other")).distinct(), "pairs")
     parts = pairs.groupBy("id").agg(F.ceil(F.count(F.lit(1)) / REGION_ROWS).alias("parts"))
     block = F.concat_ws("/", F.col("id").cast("string"), F.pmod(F.xxhash64("other"), "parts")).cast("binary")
@@ -283,11 +293,11 @@ def _across(members: DataFrame, texts: DataFrame) -> DataFrame:
     return blocks.select("id", "block").distinct().unionByName(blocks.select(F.col("other").alias("id"), "block"))
 
 
-def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similar: int = SIMILAR) -> DataFrame:
     """The group of similar texts that each document belongs to.
 
     Two documents are linked when their shingle sets have a Jaccard similarity
-    of at least 0.85.  One row per input row: the id, ``n_shingles``,
+    of at least ``similar`` percent.  One row per input row: the id, ``n_shingles``,
     ``component_id`` (the smallest id that links lead to, its own included) and
     ``kept`` (whether that is its own).  Null, empty and blank texts have no
     shingles and stand alone.  Rows that share an id are one document.
@@ -301,8 +311,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     marks = materialise(signatures(docs, id_col, text_col), "signatures")
     sets = materialise(marks.filter("n_shingles > 0 and id is not null").groupBy("set", "signature")
                        .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles")), "sets")
-    forest = _forest(sets)
-    candidates = materialise(_candidates(forest.repartitionByRange("place").sortWithinPartitions("place")), "candidates")
+    forest = _forest(sets, depth_for(similar))
+    candidates = materialise(_candidates(forest.repartitionByRange("place").sortWithinPartitions("place"), similar), "candidates")
     clusters = connected_components(candidates.select("id", "other"))
     named = clusters.unionByName(clusters.select(F.col("component").alias("node"), "component").distinct())
     named = materialise(named.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node"), "clusters")
@@ -315,11 +325,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     parts = split.select("id", "block").unionByName(
         split.select("component", "block").distinct().join(centres, "component").select("id", "block")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-    groups = connected_components(_confirmed(whole.unionByName(parts).join(texts, "id")))
+    groups = connected_components(_confirmed(whole.unionByName(parts).join(texts, "id"), similar))
     if not large.isEmpty():
         members = (split.select("component", "id").distinct().join(groups.toDF("id", "group"), "id", "left")
                    .withColumn("group", F.coalesce("group", "id")))
-        across = _confirmed(_across(materialise(members, "members"), texts).join(texts, "id"))
+        across = _confirmed(_across(materialise(members, "members"), texts, similar).join(texts, "id"), similar)
         groups = connected_components(groups.toDF("id", "other").unionByName(across))
     groups = groups.toDF("first", "component_id")
     firsts = sets.select("set", F.col("id").alias("first")).join(groups, "first", "left")
@@ -330,7 +340,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     F.coalesce(own == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     similar: int = SIMILAR) -> DataFrame:
     """``docs`` with one document of each group of similar texts, the one with the smallest id."""
-    gone = near_groups(docs, id_col, text_col).filter("not kept").select(id_col)
+    gone = near_groups(docs, id_col, text_col, similar).filter("not kept").select(id_col)
     return docs.join(gone, id_col, "left_anti")

@@ -19,3 +19,10 @@ def test_stages(spark, sf0001):
 def test_run(spark, sf0001):
     result = corpus_pipeline.run(spark, sf0001)
     assert result.select("text").distinct().count() == result.select("doc_id").distinct().count()
+
+
+def test_copies_at_four_fifths_are_dropped(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"e{i}" if i in (20, 70, 120, 170) else w for i, w in enumerate(words)]  # shares 176 of 216 shingles
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
