@@ -120,13 +120,17 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: s
 
 def keep_identified(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no recognisable language."""
+    """``docs`` without the rows whose text has no recognisable language.
+
+    Without profiles, only null texts and texts without a letter are dropped.
+    """
     size = PROFILE_SIZE
     tables = {lang: (np.sort(grams), np.argsort(grams)) for lang, grams in sorted(profiles.items())}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [identify(text.as_py(), tables, size)[0] != UNKNOWN for text in batch.column(text_col)]
+            keep = [identify(text.as_py(), tables, size)[0] != UNKNOWN if tables else len(ngrams(text.as_py())) > 0
+                    for text in batch.column(text_col)]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -26,3 +26,9 @@ def test_copies_at_four_fifths_are_dropped(spark):
     edited = [f"e{i}" if i in (20, 70, 120, 170) else w for i, w in enumerate(words)]  # shares 176 of 216 shingles
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "plain words", None), (2, "12 34 !", None), (3, None, None), (4, "\u6587\u5b57", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 4]
