@@ -6,10 +6,12 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
+_INSIDE = r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*"
+#: Raw text runs to its end tag or the end of the page; other skipped elements need an end tag before the next of their kind.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|textarea|title|noscript|template|iframe|svg|select|button|object)\b"
-    r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>|<[a-z/!?][^>]*$", re.I | re.S)
+    rf"<!--.*?(?:-->|$)|<(script|style|textarea|title|iframe)\b{_INSIDE}>.*?(?:</\1\s*>|$)"
+    rf"|<(?!svg\b{_INSIDE}/>)(noscript|template|svg|select|button|object)\b{_INSIDE}>[^<]*(?:<(?!/?\2\b)[^<]*)*</\2\s*>"
+    rf"|<(/?)([a-z][^\s/>]*)({_INSIDE})>|<[!?/][^>]*>|<[a-z/!?][^>]*$", re.I | re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|itemprop|aria-label|hidden)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start a line of their own.
@@ -60,20 +62,20 @@ def parse(html: str | None) -> Page:
     for found in _TOKEN.finditer(html):
         text(html[at:found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[4] or "").lower()
         if not tag:
             continue
         if tag == "br":
             text(" ")
         if tag in BLOCK:
             fresh = True
-        if found[2]:
+        if found[3]:
             close({tag}, set())
-        elif tag not in VOID:
+        elif tag not in VOID and not (tag == "svg" and found[5].endswith("/")):
             if tag in BLOCK:
                 close({"p"}, {"td", "th", "table", "button"})
             close(*_CLOSES.get(tag, (set(), set())))
-            marks = " ".join(a[2].strip("\"'") for a in _ATTRIBUTE.finditer(found[4]))
+            marks = " ".join(a[2].strip("\"'") for a in _ATTRIBUTE.finditer(found[5]))
             page.tags.append(tag)
             page.parents.append(stack[-1])
             page.marks.append(marks.lower())

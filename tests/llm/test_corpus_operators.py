@@ -326,6 +326,15 @@ PAGE = """<!doctype html><head><title>T</title><style>p{}</style><script>var a="
 <form><label>Name</label><input name=q></form><footer>&copy; site</footer>"""
 
 
+@pytest.mark.parametrize("part, seen", [
+    ('<svg class="icon"/>', ""), ("<svg><path d='M0'/><text>no</text></svg>", ""), ("<svg viewBox='0 0 1 1'>", ""),
+    ("<button>Go", "Go"), ("<select><option>One</select>", ""), ("<object data='x'>", ""), ("<button>Go</button>", "")])
+def test_skipped_elements_end(part, seen):
+    page = parse(f"<body><p>before</p><div>{part}</div><p>after</p><svg><g/></svg><button>Send</button><p>last</p></body>")
+    assert blocks(page, [True] * len(page.tags)).split() == ["before", *seen.split(), "after", "last"]
+    assert parse("<p>text</p><script>if (a) <p>b</p>").texts == [(1, "text", True)]
+
+
 def test_main_text(spark):
     assert blocks(parse("<p>a<i>b</i> c<li>d<!-- x --><li>e &#233;<td"), [True] * 9) == "ab c\nd\ne é"
     dice = random.Random(3)
