@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.llm import (
+    collocations,
     decontaminate,
     exact_dedup,
     language_id,
     language_model,
     main_text,
+    merkle,
     mixing,
     near_dedup,
     quality,
+    secrets,
     token_counts,
     warc,
 )
@@ -87,3 +90,40 @@ def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     return language_model.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against a copy in which one row in seven was altered.
+
+    The altered copy counts one character more; its rows must no longer lead to the root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    longer = merkle.row_digest(*[F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns])
+    docs = docs.withColumn("altered", F.when(fold("doc_id", 7) == 0, longer))
+    proofs = merkle.manifest(docs, columns, "lang", "doc_id", carry=["altered"])
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("proof"))
+    return (proofs.withColumn("proof_sha256", merkle.proof_digest(F.col("proof"))).withColumn("folded_root", folded)
+            .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document, with those that only one or two sources hold counted apart."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def count(kind: str, of: str = "kind") -> Column:
+        return F.size(F.filter("spans", lambda s: s[of] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    base = F.filter("spans", lambda s: s.kind != "random")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        count("live", "verdict").alias("n_live"), count("copied", "verdict").alias("n_copied"))
