@@ -27,10 +27,12 @@ from sparkprep.llm.common import materialise, utf8
 
 #: Share of the rows that the sample takes.
 SAMPLE = 0.1
-#: Bits of the bitmap of proposed phrases: 16 MB.
-BITS = 1 << 27
-#: Bytes of text that a task counts at once.
-BLOCK_BYTES = 8_000_000
+#: Bits of the bitmap of proposed phrases: 8 MB.
+BITS = 1 << 26
+#: Bytes of text that a task counts at once, or one text if that is longer.
+BLOCK_BYTES = 4_000_000
+#: Phrases that leave a task in one batch.
+BATCH_ROWS = 100_000
 #: Bits per row of Spark's bitmap aggregate.
 BUCKET = 32_768
 
@@ -155,16 +157,13 @@ def count_phrases(docs: DataFrame, longest: int, known: np.ndarray | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, langs, held = [], [], 0
-            for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
-                texts.append(text)
-                langs.append(lang)
-                held += len(text)
-                if held >= BLOCK_BYTES:
-                    yield from _count_block(texts, langs, longest, *shared.value)
-                    texts, langs, held = [], [], 0
-            if texts:
-                yield from _count_block(texts, langs, longest, *shared.value)
+            reach = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(), dtype=np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(reach // BLOCK_BYTES)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                for found in _count_block(part.column("text").to_pylist(), part.column("lang").to_pylist(), longest, *shared.value):
+                    for at in range(0, found.num_rows, BATCH_ROWS):
+                        yield found.slice(at, BATCH_ROWS)
 
     return docs.mapInArrow(run, "key binary, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
