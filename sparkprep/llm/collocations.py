@@ -30,7 +30,7 @@ SAMPLE = 0.1
 #: Bits of the bitmap of proposed phrases: 8 MB.
 BITS = 1 << 26
 #: Bytes of text that a task counts at once, or one text if that is longer.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
 #: Phrases that leave a task in one batch.
 BATCH_ROWS = 100_000
 #: Bits per row of Spark's bitmap aggregate.
