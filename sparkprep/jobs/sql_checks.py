@@ -167,6 +167,35 @@ SELECT sensor_id, read_at, ingested_at,
 FROM n
 """
 
+_REPAIRED_NUMBERS = ("temp_c", "humidity_pct", "power_kw", "pressure_hpa", "battery_pct")
+_READING_COLUMNS = ("site", *_REPAIRED_NUMBERS, "status")
+
+
+def _repaired(c: str) -> str:
+    if c in _REPAIRED_NUMBERS:
+        return (f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN {c}_v0 IS NOT NULL AND {c}_v1 IS NOT NULL "
+                f"THEN {c}_v0 + ({c}_v1 - {c}_v0) * (i - {c}_i0) / ({c}_i1 - {c}_i0) "
+                f"ELSE coalesce({c}_v0, {c}_v1, (SELECT median({c}) FROM r)) END AS {c}")
+    return (f"coalesce({c}, {c}_v0, {c}_v1, (SELECT {c} FROM r WHERE {c} IS NOT NULL GROUP BY {c} "
+            f"ORDER BY count(*) DESC, {c} LIMIT 1)) AS {c}")
+
+
+REPAIR_MISSING_SQL = f"""
+WITH r AS (
+  SELECT * REPLACE ({", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _REPAIRED_NUMBERS)}) FROM readings),
+s AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY read_at, ingested_at, {", ".join(f"{c} NULLS LAST" for c in _READING_COLUMNS)}) AS i
+  FROM r),
+n AS (
+  SELECT *, {", ".join(f"last_value({c} IGNORE NULLS) OVER w1 AS {c}_v0, first_value({c} IGNORE NULLS) OVER w2 AS {c}_v1, "
+                       f"last_value(CASE WHEN {c} IS NOT NULL THEN i END IGNORE NULLS) OVER w1 AS {c}_i0, "
+                       f"first_value(CASE WHEN {c} IS NOT NULL THEN i END IGNORE NULLS) OVER w2 AS {c}_i1" for c in _READING_COLUMNS)}
+  FROM s WINDOW w1 AS (PARTITION BY sensor_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                w2 AS (PARTITION BY sensor_id ORDER BY i ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT sensor_id, read_at, {_repaired("site")}, {", ".join(map(_repaired, _REPAIRED_NUMBERS))}, {_repaired("status")}, ingested_at
+FROM n
+"""
+
 FORWARD_FILL_SQL = """
 SELECT sensor_id, read_at, ingested_at,
        coalesce(status, last_value(status IGNORE NULLS) OVER (PARTITION BY sensor_id ORDER BY read_at, ingested_at, status NULLS FIRST
@@ -316,6 +345,7 @@ ORACLES = {
     "interpolate_series": INTERPOLATE_SERIES_SQL,
     "interpolate_panel": INTERPOLATE_PANEL_SQL,
     "forward_fill": FORWARD_FILL_SQL,
+    "repair_missing": REPAIR_MISSING_SQL,
     "scale_robust": SCALE_ROBUST_SQL,
     "scale_zscore": SCALE_ZSCORE_SQL,
     "scale_log1p": SCALE_LOG1P_SQL,

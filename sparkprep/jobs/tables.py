@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.columns import present
@@ -11,13 +11,13 @@ from sparkprep.operators import outliers as O
 from sparkprep.operators import profile as P
 from sparkprep.operators import scale as S
 from sparkprep.operators.catalog import classify_structure
+from sparkprep.operators.impute import Roles
 from sparkprep.session import fresh_dir, read_table
 
 SURVEY_MEASURES = ["age", "income", "spend_month", "savings", "household_size", "satisfaction",
                    "tenure_months", "visits", "distance_km", "credit_score", "debt_ratio",
                    "promo_clicks"]
 SENSOR_MEASURES = ["temp_c", "humidity_pct", "power_kw", "pressure_hpa", "battery_pct"]
-SENSOR_ORDER = ["read_at", "ingested_at", "__stored"]
 ROW_KEYS = ["sensor_id", "read_at", "ingested_at"]
 
 
@@ -29,10 +29,9 @@ def _readings(spark, data_dir):
     return read_table(spark, data_dir, "readings")
 
 
-def _ordered_readings(spark, data_dir):
-    """Readings with their stored position, the tiebreak for rows that share
-    read_at and ingested_at (taken at the scan, so it follows file order)."""
-    return _readings(spark, data_dir).withColumn("__stored", F.monotonically_increasing_id())
+def _reading_order(*ties: Column) -> list[Column]:
+    """Readings in the order they were taken, then delivered, then by ``ties``."""
+    return [F.col("read_at"), F.col("ingested_at"), *ties]
 
 
 def _write(df: DataFrame, spark: SparkSession, label: str) -> str:
@@ -162,22 +161,32 @@ def impute_median_by_group_job(spark, data_dir):
 def interpolate_series_job(spark, data_dir):
     """Interpolate sensor 7's temperature along its readings; of readings taken and
     delivered at the same moment, the lower comes first and gaps last."""
-    series = _readings(spark, data_dir).where(F.col("sensor_id") == 7)
-    series = series.withColumns({"__gap": present(series, "temp_c").isNull(), "__first": F.col("temp_c")})
-    return I.interpolate(series, ["temp_c"], ["read_at", "ingested_at", "__gap", "__first"]) \
-        .select("read_at", "ingested_at", "temp_c")
+    series = _readings(spark, data_dir).where(F.col("sensor_id") == 7).select("read_at", "ingested_at", "temp_c")
+    return I.interpolate(series, ["temp_c"], _reading_order(present(series, "temp_c").asc_nulls_last()))
 
 
 def interpolate_panel_job(spark, data_dir):
-    """Interpolate humidity within each sensor's readings."""
-    return I.interpolate(_ordered_readings(spark, data_dir), ["humidity_pct"], SENSOR_ORDER, ["sensor_id"]) \
-        .select("sensor_id", "read_at", "ingested_at", "humidity_pct")
+    """Interpolate humidity within each sensor's readings; ties as in one series."""
+    df = _readings(spark, data_dir).select("sensor_id", "read_at", "ingested_at", "humidity_pct")
+    return I.interpolate(df, ["humidity_pct"], _reading_order(present(df, "humidity_pct").asc_nulls_last()), ["sensor_id"])
 
 
 def forward_fill_job(spark, data_dir):
-    """Carry each sensor's last known status forward."""
-    return I.forward_fill(_ordered_readings(spark, data_dir), ["status"], SENSOR_ORDER, ["sensor_id"]) \
-        .select("sensor_id", "read_at", "ingested_at", "status")
+    """Carry each sensor's last known status forward; of tied readings, gaps come first."""
+    df = _readings(spark, data_dir).select("sensor_id", "read_at", "ingested_at", "status")
+    return I.forward_fill(df, ["status"], _reading_order(F.col("status")), ["sensor_id"])
+
+
+def repair_missing_job(spark, data_dir):
+    """Fill every gap of the sensor table without losing a row or column; write the
+    log of the cells filled per column and return the table."""
+    df = _readings(spark, data_dir)
+    roles = Roles("sensor_id", "read_at")
+    ties = [present(df, c).asc_nulls_last() for c in df.columns if c not in ("sensor_id", "read_at", "ingested_at")]
+    repaired, log = I.repair_missing(df, [c for c in df.columns if c not in ("sensor_id", "read_at", "ingested_at")],
+                                     roles, "panel", _reading_order(*ties))
+    _write(log, spark, "repair_log")
+    return repaired
 
 
 def impute_auto_job(spark, data_dir):

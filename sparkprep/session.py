@@ -52,3 +52,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         base = shared_dir(spark)
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` into a fresh shared folder and read it back, so that it is computed once."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

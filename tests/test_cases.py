@@ -54,8 +54,8 @@ def test_interpolation_by_position_not_time(spark):
     vals = [None, 1.0, None, None, 7.0, None]
     df = spark.createDataFrame([(base + dt.timedelta(hours=t), v) for t, v in zip(times, vals)],
                                "t timestamp, v double")
-    for bucket in (0, 3600, 7200):
-        out = impute.interpolate(df, ["v"], ["t"], bucket_seconds=bucket).orderBy("t")
+    for ranges in (None, 3, 20):
+        out = impute.interpolate(df, ["v"], ["t"], ranges=ranges).orderBy("t")
         assert [r.v for r in out.collect()] == [1.0, 1.0, 3.0, 5.0, 7.0, 7.0]
 
 
@@ -64,7 +64,7 @@ def test_panel_interpolation_stays_within_entity(spark):
     data = [("A", 0, 1.0), ("A", 1, None), ("A", 2, 3.0), ("B", 0, 100.0), ("B", 1, None), ("B", 2, 300.0)]
     df = spark.createDataFrame([(k, base + dt.timedelta(minutes=m), v) for k, m, v in data],
                                "k string, t timestamp, v double")
-    out = impute.interpolate(df, ["v"], ["t"], ["k"], bucket_seconds=60).where(F.minute("t") == 1)
+    out = impute.interpolate(df, ["v"], ["t"], ["k"], ranges=4).where(F.minute("t") == 1)
     assert sorted(rows(out, "k", "v")) == [("A", 2.0), ("B", 200.0)]
 
 
@@ -72,7 +72,7 @@ def test_forward_fill_keeps_leading_gap(spark):
     base = dt.datetime(2026, 1, 1)
     df = spark.createDataFrame([(base + dt.timedelta(days=i), v) for i, v in
                                 enumerate([None, "d1", None, "d2"])], "t timestamp, s string")
-    out = impute.forward_fill(df, ["s"], ["t"], bucket_seconds=86400).orderBy("t")
+    out = impute.forward_fill(df, ["s"], ["t"], ranges=4).orderBy("t")
     assert [r.s for r in out.collect()] == [None, "d1", "d1", "d2"]
 
 
@@ -200,12 +200,31 @@ def test_interpolation_with_missing_times(spark):
     base = dt.datetime(2026, 1, 1)
     rows = [(None, 5.0), (base, None), (base + dt.timedelta(hours=2), 9.0), (base + dt.timedelta(hours=3), None)]
     df = spark.createDataFrame(rows, "t timestamp, v double")
-    for bucket in (0, 3600):
-        out = impute.interpolate(df, ["v"], ["t"], bucket_seconds=bucket)
+    for ranges in (None, 4):
+        out = impute.interpolate(df, ["v"], ["t"], ranges=ranges)
         got = sorted(((r.t is None, r.t or base), r.v) for r in out.collect())
         assert [v for _, v in got] == [7.0, 9.0, 9.0, 5.0]
 
 
+def test_a_burst_within_one_instant_spans_many_ranges(spark):
+    """Readings of one moment are cut into ranges like any others."""
+    base = dt.datetime(2026, 1, 1)
+    df = spark.createDataFrame([(base, i, float(i) if i % 100 == 0 else None) for i in range(5001)], "t timestamp, i int, v double")
+    out = impute.interpolate(df.repartition(1).sortWithinPartitions("i"), ["v"], ["t"], ranges=8)
+    assert out.filter(F.abs(F.col("v") - F.col("i")) > 1e-9).isEmpty() and out.count() == 5001
+    parts = [r["count"] for r in _ranges_of(spark, df).groupBy("b").count().collect()]
+    assert len(parts) == 8 and max(parts) < 3 * 5001 / 8
+
+
+def _ranges_of(spark, df):
+    from unittest import mock
+
+    from sparkprep.functions import ordered
+    with mock.patch.object(ordered, "written", side_effect=ordered.written) as kept:
+        ordered.neighbours(df, {"v": F.col("v")}, [], ["t"], ranges=8)
+    return kept.call_args.args[0].select(F.col("__b").alias("b"))
+
+
 def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys, tmp_path):
     from sparkprep.__main__ import main
     main(["--list"])

@@ -40,12 +40,12 @@ def test_plan_has_partitioned_windows_and_no_row_udfs(spark, sf0001, job):
     assert row_udfs(df) == 0
 
 
-def test_single_series_windows_run_per_time_bucket(spark, sf0001):
-    """Without entity keys the row windows are partitioned by time bucket;
-    only the three scans over the per-bucket summary (one row per bucket:
-    row offsets, then carried values from earlier and from later buckets)
-    are unpartitioned."""
+def test_a_single_series_is_scanned_in_ranges(spark, sf0001):
+    """Only the three scans over the summary (one row per range: its place in the
+    series, values from earlier and from later ranges) see the series as a whole."""
     from sparkprep.operators import impute
     df = spark.read.parquet(f"{sf0001}/readings.parquet").where(F.col("sensor_id") == 7)
-    filled = impute.interpolate(df, ["temp_c"], ["read_at", "ingested_at"], bucket_seconds=3600)
-    assert unpartitioned_windows(filled) == 3
+    filled = impute.interpolate(df, ["temp_c"], ["read_at", "ingested_at"])
+    windows = [n for n in plan_nodes(filled) if n["class"].endswith(".Window")]
+    whole = [n for n in windows if "__b" not in json.dumps(n["partitionSpec"])]
+    assert len(whole) <= 3 and len(windows) > len(whole) and unpartitioned_windows(filled) == 0
