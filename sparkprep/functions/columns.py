@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,3 +42,17 @@ def as_double(df: DataFrame, name: str) -> Column:
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (any Unicode white space)."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def totals(df: DataFrame, parts: Sequence[Sequence[Column]], at_once: int) -> list[tuple]:
+    """One global aggregate per part, ``at_once`` parts in each pass.
+
+    Spark compiles an aggregate only while it keeps fewer than 100 running values,
+    and each pass reads only its own columns, so a few passes beat one wide one.
+    """
+    out = []
+    for start in range(0, len(parts), at_once):
+        group = parts[start:start + at_once]
+        row = iter(df.agg(*[e.alias(f"e{i}_{k}") for i, part in enumerate(group) for k, e in enumerate(part)]).first())
+        out += [tuple(next(row) for _ in part) for part in group]
+    return out

@@ -16,7 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import as_double
+from sparkprep.functions.columns import as_double, totals
+from sparkprep.functions.quantiles import column_quantiles, sketch_bounds
 
 QUARTILES = (0.25, 0.5, 0.75)
 SMALL_SAMPLE_LIMIT = 20
@@ -59,12 +60,6 @@ class ColumnProfile:
         return self.q1 - k * self.iqr, self.q3 + k * self.iqr
 
 
-def _quantile_expr(x, probs: Sequence[float], exact: bool):
-    if exact:
-        return F.percentile(x, list(probs))
-    return F.percentile_approx(x, list(probs), APPROX_ACCURACY)
-
-
 def profile(df: DataFrame, columns: Sequence[str], *, quantiles: bool = True,
             exact: bool = True, small_sample: bool = True) -> dict[str, ColumnProfile]:
     """Moments, extremes, quartiles and (for n < 20) the values of each column.
@@ -75,47 +70,28 @@ def profile(df: DataFrame, columns: Sequence[str], *, quantiles: bool = True,
     """
     if not columns:
         return {}
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    for i, name in enumerate(columns):
-        x = as_double(df, name)
-        exprs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_pop(x).alias(f"sdp{i}"),
-            F.stddev_samp(x).alias(f"sds{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-            F.skewness(x).alias(f"g1{i}"),
-            F.kurtosis(x).alias(f"g2{i}"),
-        ]
-        if quantiles and not exact:
-            exprs.append(_quantile_expr(x, QUARTILES, exact).alias(f"q{i}"))
-    row = df.agg(*exprs).first()
+    df = df.select(*[as_double(df, name).alias(f"x{i}") for i, name in enumerate(columns)])
+    values = {name: F.col(f"x{i}") for i, name in enumerate(columns)}
+    moments = totals(df, [(F.count(F.lit(1)), F.count(x), F.avg(x), F.stddev_pop(x), F.min(x), F.max(x), F.skewness(x), F.kurtosis(x))
+                          for x in values.values()], 5)
+    qs: dict[str, list | None] = {}
     if quantiles and exact:
-        from sparkprep.functions.quantiles import column_quantiles
-        qs = column_quantiles(df, {n: as_double(df, n) for n in columns}, QUARTILES,
-                              {n: row[f"n{i}"] for i, n in enumerate(columns)})
+        qs = column_quantiles(df, values, QUARTILES, {name: m[1] for name, m in zip(columns, moments, strict=True)})
+    elif quantiles:
+        qs = dict(zip(columns, df.agg(*[F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY) for x in values.values()]).first(), strict=True))
     out = {}
-    for i, name in enumerate(columns):
-        if not quantiles:
-            q = None
-        elif exact:
-            q = qs[name]
-        else:
-            q = row[f"q{i}"]
+    for name, (rows, n, mean, deviation, low, high, g1, g2) in zip(columns, moments, strict=True):
+        q = qs.get(name)
         out[name] = ColumnProfile(
-            name=name, n=row[f"n{i}"], rows=row["__rows"], mean=row[f"mean{i}"],
-            std_pop=row[f"sdp{i}"], std_samp=row[f"sds{i}"], min=row[f"min{i}"],
-            max=row[f"max{i}"], g1=row[f"g1{i}"], g2=row[f"g2{i}"],
-            q1=q[0] if q else None, median=q[1] if q else None,
-            q3=q[2] if q else None,
-        )
+            name=name, n=n, rows=rows, mean=mean, std_pop=deviation,
+            std_samp=deviation * (n / (n - 1)) ** 0.5 if n > 1 else None,
+            min=low, max=high, g1=g1, g2=g2, q1=q[0] if q else None, median=q[1] if q else None, q3=q[2] if q else None)
     if small_sample:
         # The Shapiro-Wilk branch needs the values themselves, but only for
         # columns with fewer than 20 of them, so this collect is bounded.
         small = [n for n in columns if 0 < out[n].n < SMALL_SAMPLE_LIMIT]
         if small:
-            got = df.agg(*[F.collect_list(as_double(df, n)).alias(f"s{i}")
+            got = df.agg(*[F.collect_list(values[n]).alias(f"s{i}")
                            for i, n in enumerate(small)]).first()
             for i, n in enumerate(small):
                 out[n].sample = list(got[f"s{i}"])
@@ -138,15 +114,11 @@ def mean_abs_deviation(df: DataFrame, stats: dict[str, ColumnProfile]) -> dict[s
     names = [n for n in stats if stats[n].n]
     if not names:
         return {n: (None, 0) for n in stats}
-    first = df.agg(*[
-        F.avg(F.abs(as_double(df, n) - F.lit(stats[n].mean))).alias(f"m{i}")
-        for i, n in enumerate(names)]).first()
-    mads = {n: first[f"m{i}"] for i, n in enumerate(names)}
-    second = df.agg(*[
-        F.count_if(F.abs(as_double(df, n) - F.lit(stats[n].median))
-                   / F.lit(mads[n] or 1e-6) > 6).alias(f"e{i}")
-        for i, n in enumerate(names)]).first()
+    first = totals(df, [(F.avg(F.abs(as_double(df, n) - F.lit(stats[n].mean))),) for n in names], 45)
+    mads = {n: mad for n, (mad,) in zip(names, first, strict=True)}
+    second = totals(df, [(F.count_if(F.abs(as_double(df, n) - F.lit(stats[n].median)) / F.lit(mads[n] or 1e-6) > 6),)
+                         for n in names], 90)
     out = {n: (None, 0) for n in stats}
-    for i, n in enumerate(names):
-        out[n] = (mads[n], second[f"e{i}"])
+    for n, (extreme,) in zip(names, second, strict=True):
+        out[n] = (mads[n], extreme)
     return out

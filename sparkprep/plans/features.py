@@ -43,6 +43,5 @@ def model_table(respondents: DataFrame, accounts: DataFrame, regions: DataFrame)
         F.coalesce("balance_total", F.lit(0.0)).alias("balance_total"))
     ensure_checkpoint_dir(people.sparkSession)
     people = people.checkpoint()  # read again by every pass over the medians
-    counts = people.agg(*[F.count(c).alias(c) for c in FEATURES]).first().asDict()
-    medians = column_quantiles(people, {c: F.col(c) for c in FEATURES}, [0.5], counts)
+    medians = column_quantiles(people, {c: F.col(c) for c in FEATURES}, [0.5])
     return people.withColumns({c: F.coalesce(F.col(c), F.lit(q[0])) for c, q in medians.items() if q})

@@ -177,7 +177,7 @@ def test_bracket_quantiles_are_exact(spark, sf001):
         assert np.allclose(got[r.sensor_id], r.q)
     columns = {"power": x, "few values": F.round(x / 5), "one value": F.lit(3.0), "none": F.lit(None).cast("double")}
     counts = df.agg(*[F.count(c) for c in columns.values()]).first()
-    for options in ({}, {"accuracy": 20, "bracket_rows": 10}):
+    for options in ({}, {"size": 64, "bracket_rows": 10}, {"bounds": dict.fromkeys(columns, [9.0] * 14)}):
         found = column_quantiles(df, columns, probs, dict(zip(columns, counts, strict=True)), **options)
         for name, c in columns.items():
             expected = df.agg(F.percentile(c, probs)).first()[0]
