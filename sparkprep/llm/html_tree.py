@@ -6,11 +6,12 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-_INSIDE = r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*"
+#: Attributes up to the end of a tag; a quote opens a value only behind an equals sign.
+_INSIDE = r"(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+"
 #: Raw text runs to its end tag or the end of the page; other skipped elements need an end tag before the next of their kind.
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<(script|style|textarea|title|iframe)\b{_INSIDE}>.*?(?:</\1\s*>|$)"
-    rf"|<(?!svg\b{_INSIDE}/>)(noscript|template|svg|select|button|object)\b{_INSIDE}>[^<]*(?:<(?!/?\2\b)[^<]*)*</\2\s*>"
+    rf"|<(?!svg\b{_INSIDE}(?<=/)>)(noscript|template|svg|select|button|object)\b{_INSIDE}>[^<]*(?:<(?!/?\2\b)[^<]*)*</\2\s*>"
     rf"|<(/?)([a-z][^\s/>]*)({_INSIDE})>|<[!?/][^>]*>|<[a-z/!?][^>]*$", re.I | re.S)
 _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|itemprop|aria-label|hidden)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -40,6 +40,8 @@ AROUND_WORDS = frozenset(
     "widget contentinfo complementary copyright legal toolbar tags hidden".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 ARTICLE_WORDS = frozenset("article articlebody post story entry main content body text".split())
+#: Class names such as ``has-sidebar`` or ``comments-open`` tell the state of a page, not what an element is.
+_STATE = re.compile(r"\b(?:has|no|is|with|without)[-_][a-z_-]+|\b[a-z_-]+[-_](?:open|closed|enabled|disabled|on|off)\b")
 _WORDS = re.compile(r"[a-z]+")
 
 
@@ -47,10 +49,12 @@ def _kinds(page: Page) -> np.ndarray:
     """What each element says of itself: 1 article, -1 around it, 0 nothing."""
     out = np.zeros(len(page.tags), np.int64)
     for i, (tag, marks) in enumerate(zip(page.tags, page.marks, strict=True)):
-        words = set(_WORDS.findall(marks)) if marks else set()
-        if tag in AROUND_TAGS or words & AROUND_WORDS:
+        if tag in ("html", "body"):
+            continue
+        words = set(_WORDS.findall(_STATE.sub(" ", marks))) if marks else set()
+        if tag in AROUND_TAGS or words & AROUND_WORDS and (tag not in ARTICLE_TAGS or "hidden" in words):
             out[i] = -1
-        elif tag in ARTICLE_TAGS or words & ARTICLE_WORDS and tag != "body":
+        elif tag in ARTICLE_TAGS or words & ARTICLE_WORDS:
             out[i] = 1
     # a header inside an article holds its title
     for i, tag in enumerate(page.tags):

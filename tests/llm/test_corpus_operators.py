@@ -335,6 +335,11 @@ def test_skipped_elements_end(part, seen):
     assert parse("<p>text</p><script>if (a) <p>b</p>").texts == [(1, "text", True)]
 
 
+def test_quotes_open_values_only_behind_an_equals_sign():
+    page = parse("<p>one</p><img alt='It's here'><p>two</p><p>it's three</p><a title='a > b'>four</a><p class=x'y>five")
+    assert blocks(page, [True] * len(page.tags)).split("\n") == ["one", "two", "it's three", "four", "five"]
+
+
 def test_main_text(spark):
     assert blocks(parse("<p>a<i>b</i> c<li>d<!-- x --><li>e &#233;<td"), [True] * 9) == "ab c\nd\ne é"
     dice = random.Random(3)
@@ -345,6 +350,12 @@ def test_main_text(spark):
     pages = [(i, f"u{i}", f"<body><nav><a href=1>{line()[:9]}</a></nav><article>{''.join(f'<p>{line()}</p>' for _ in range(4))}"
               f"</article><footer>{line()[:20]}</footer></body>") for i in range(150)]
     trees = main_text.fit_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    story = "".join(f"<p>{line()}</p>" for _ in range(4))
+    state = [(f"<body class='has-sidebar no-comments'><nav><a href=1>x</a></nav><article class='post comments-open'>{story}</article>"
+              "<footer>end</footer></body>")]
+    whole = blocks(parse(story), [True] * 5)
+    found = main_text.extract_main_text(spark.createDataFrame([(1, "u", state[0])], "page_id long, url string, html string"), trees)
+    assert found.first().text == whole
     odd = [(1, None, PAGE), (2, "u", None), (3, "u", ""), (4, "u", "<<<>>>&&"), (4, "u", "<div>" * 3000)]
     found = main_text.extract_main_text(spark.createDataFrame(odd, "page_id long, url string, html string"), trees).collect()
     texts = {r.page_id: r.text for r in found}
