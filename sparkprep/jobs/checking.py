@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from sparkprep.operators import checks as C
+from sparkprep.operators.deliveries import compare_deliveries, reconcile
 from sparkprep.plans.features import ANSWERS, FEATURES, model_table
-from sparkprep.session import read_table
+from sparkprep.plans.forecast import forecast_table
+from sparkprep.session import fresh_dir, read_table
 
 KEYS = {"readings": ["sensor_id", "read_at"], "respondents": ["resp_id"], "accounts": ["account_id"],
         "region_profiles": ["region_code"], "corpus": ["doc_id"], "doc_labels": ["doc_id"],
@@ -33,6 +37,40 @@ def build_model_table_job(spark, data_dir):
     return model_table(*(read_table(spark, data_dir, t) for t in ("respondents", "accounts", "region_profiles")))
 
 
+#: Answers from this day on are the new delivery.
+NEW_FROM = "2026-03-01 00:00:00"
+CATEGORIES = ["gender", "education", "occupation"]
+SENSOR_MEASURES = ["temp_c", "humidity_pct", "power_kw", "pressure_hpa", "battery_pct"]
+
+
+def compare_deliveries_job(spark, data_dir):
+    """Whether choices fitted on the answers before March still suit the ones since."""
+    df = read_table(spark, data_dir, "respondents")
+    new = F.col("surveyed_at") >= F.to_timestamp(F.lit(NEW_FROM + "Z"))
+    return compare_deliveries(df, new, [c for c in df.columns if c not in ("resp_id", "surveyed_at", "comment")])
+
+
+def reconcile_survey_job(spark, data_dir):
+    """One current answer per respondent with one spelling per category and known region codes.
+
+    Writes the whole survey, the rows of unknown regions and the log of replaced spellings.
+    """
+    table, log = reconcile(read_table(spark, data_dir, "respondents"), "resp_id", "surveyed_at", CATEGORIES, "region_code",
+                           read_table(spark, data_dir, "region_profiles"), "region_known")
+    path = fresh_dir(spark, "reconciled")
+    log.write.parquet(f"{path}/log")
+    table.write.parquet(f"{path}/survey")
+    table = spark.read.parquet(f"{path}/survey")
+    table.where(~F.col("region_known") & F.col("region_code").isNotNull()).write.parquet(f"{path}/quarantine")
+    return table.select("resp_id", "surveyed_at", "n_versions", *CATEGORIES, "region_code", "region_known")
+
+
+def build_forecast_table_job(spark, data_dir):
+    """Hourly values of every sensor with the temperature a day ago, over the last day and in the next hour."""
+    table = forecast_table(read_table(spark, data_dir, "readings"), "sensor_id", "read_at", SENSOR_MEASURES, "temp_c")
+    return table.withColumnsRenamed({f"temp_c_{end}": f"temp_{end}" for end in ("day_ago", "day_mean", "next")})
+
+
 _ROWS = "(SELECT DISTINCT * FROM {t})"
 
 ASSESS_DATA_QUALITY_SQL = "\nUNION ALL\n".join(
@@ -78,3 +116,38 @@ SELECT resp_id, {", ".join(f"coalesce({c}, (SELECT median({c}) FROM people)) AS
        coalesce(n_accounts, 0) AS n_accounts, coalesce(balance_total, 0) AS balance_total
 FROM people LEFT JOIN held USING (resp_id)
 """
+
+_SAME = f"translate(trim({{c}}), '{C.CAPITALS}', '{C.SMALL}')"
+_MAIN = "\n".join(f"""
+{c}_main AS (
+  SELECT {_SAME.format(c=c)} AS k, arg_min({c}, (-n, {c})) AS v
+  FROM (SELECT {c}, count(*) AS n FROM respondents WHERE trim({c}) != '' GROUP BY {c}) GROUP BY 1),""" for c in CATEGORIES)
+RECONCILE_SURVEY_SQL = f"""
+WITH {_MAIN}
+codes AS (SELECT DISTINCT region_code, {_SAME.format(c="region_code")} AS k FROM region_profiles WHERE region_code IS NOT NULL),
+versions AS (SELECT resp_id, count(*) AS n_versions, max(surveyed_at) AS surveyed_at FROM (SELECT DISTINCT * FROM respondents) GROUP BY resp_id),
+latest AS (
+  SELECT resp_id, v.surveyed_at, n_versions, min(gender) AS gender, min(education) AS education, min(occupation) AS occupation, min(region_code) AS region_code
+  FROM versions v JOIN respondents r USING (resp_id) WHERE r.surveyed_at IS NOT DISTINCT FROM v.surveyed_at GROUP BY ALL)
+SELECT resp_id, surveyed_at, n_versions, {", ".join(f"(SELECT v FROM {c}_main WHERE k = {_SAME.format(c='latest.' + c)}) AS {c}" for c in CATEGORIES)},
+       coalesce((SELECT region_code FROM codes WHERE codes.region_code = latest.region_code),
+                (SELECT min(region_code) FROM codes WHERE k = {_SAME.format(c="latest.region_code")}), region_code) AS region_code,
+       coalesce({_SAME.format(c="latest.region_code")} IN (SELECT k FROM codes), false) AS region_known
+FROM latest
+"""
+
+BUILD_FORECAST_TABLE_SQL = f"""
+WITH h AS (
+  SELECT sensor_id, date_trunc('hour', read_at) AS hour, count(*) AS n_readings,
+         {", ".join(f"avg(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS {c}" for c in SENSOR_MEASURES)}
+  FROM (SELECT DISTINCT * FROM readings) WHERE read_at IS NOT NULL GROUP BY ALL),
+g AS (SELECT sensor_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h GROUP BY sensor_id),
+f AS (
+  SELECT g.sensor_id, g.hour, coalesce(n_readings, 0) AS n_readings, lead(temp_c) OVER w AS temp_next,
+         {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in SENSOR_MEASURES)}
+  FROM g LEFT JOIN h ON g.sensor_id IS NOT DISTINCT FROM h.sensor_id AND g.hour = h.hour
+  WINDOW w AS (PARTITION BY g.sensor_id ORDER BY g.hour ROWS UNBOUNDED PRECEDING))
+SELECT sensor_id, hour, n_readings, {", ".join(SENSOR_MEASURES)}, lag(temp_c, 24) OVER w AS temp_day_ago,
+       avg(temp_c) OVER (PARTITION BY sensor_id ORDER BY hour ROWS 23 PRECEDING) AS temp_day_mean, temp_next
+FROM f WINDOW w AS (PARTITION BY sensor_id ORDER BY hour)
+"""

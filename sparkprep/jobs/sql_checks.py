@@ -4,7 +4,13 @@ Each constant runs over the Parquet tables registered as views under their
 table names and returns the same columns as the job of the same name.
 """
 
-from sparkprep.jobs.checking import ASSESS_DATA_QUALITY_SQL, BUILD_MODEL_TABLE_SQL, COMPARE_MERGE_KEYS_SQL
+from sparkprep.jobs.checking import (
+    ASSESS_DATA_QUALITY_SQL,
+    BUILD_FORECAST_TABLE_SQL,
+    BUILD_MODEL_TABLE_SQL,
+    COMPARE_MERGE_KEYS_SQL,
+    RECONCILE_SURVEY_SQL,
+)
 
 RESPONDENT_COLUMNS = ["resp_id", "region_code", "gender", "age", "income", "spend_month", "savings",
                       "household_size", "satisfaction", "tenure_months", "visits", "distance_km",
@@ -325,7 +331,9 @@ FROM image_records WHERE len(pixels) = 3072 ORDER BY image_id LIMIT 20
 
 ORACLES = {
     "assess_data_quality": ASSESS_DATA_QUALITY_SQL,
+    "build_forecast_table": BUILD_FORECAST_TABLE_SQL,
     "build_model_table": BUILD_MODEL_TABLE_SQL,
+    "reconcile_survey": RECONCILE_SURVEY_SQL,
     "compare_merge_keys": COMPARE_MERGE_KEYS_SQL,
     "missing_rates": MISSING_RATES_SQL,
     "incomplete_columns": INCOMPLETE_COLUMNS_SQL,
