@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 
-HIDDEN = 16
+HIDDEN = 24
 #: Steps that gradients flow back through; the state itself is carried on.
 WINDOW = 32
 STREAMS = 128
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+#: Steps that a training run on few texts should still make.
+STEPS = 100
 
 
 def new_model(classes: int, seed: int = 3) -> dict[str, np.ndarray]:
@@ -22,76 +20,96 @@ def new_model(classes: int, seed: int = 3) -> dict[str, np.ndarray]:
             "output": np.zeros((HIDDEN, classes), np.float32), "bias": np.zeros(classes, np.float32)}
 
 
-def _step(model: dict, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    given, held = model["input"][x], h @ model["state"]
-    gates = _sigmoid(given[:, :2 * HIDDEN] + held[:, :2 * HIDDEN])
-    keep, reset, fresh = gates[:, :HIDDEN], gates[:, HIDDEN:], held[:, 2 * HIDDEN:]
-    new = np.tanh(given[:, 2 * HIDDEN:] + reset * fresh)
-    return new + keep * (h - new), keep, reset, fresh, new
-
-
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(-1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(-1, keepdims=True))
+def _step(given: np.ndarray, held: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gates (keep, reset), proposed state and next state; one column per text.  Overwrites ``given``."""
+    gates = given[:2 * HIDDEN]
+    gates += held[:2 * HIDDEN]
+    np.negative(gates, out=gates)
+    np.exp(gates, out=gates)
+    gates += 1
+    np.reciprocal(gates, out=gates)
+    new = held[2 * HIDDEN:] * gates[HIDDEN:]
+    new += given[2 * HIDDEN:]
+    np.tanh(new, out=new)
+    after = h - new
+    after *= gates[:HIDDEN]
+    after += new
+    return gates, new, after
 
 
 def _window_gradients(model: dict, x: np.ndarray, y: np.ndarray, h: np.ndarray, start: int) -> tuple[dict, np.ndarray]:
-    """Gradients of one window (steps x streams) and the state after it."""
+    """Gradients of one window (``x`` and ``y``: steps x streams) and the state after it (units x streams)."""
     steps, n = x.shape
-    seen = []
+    kind = h.dtype
+    table, state = np.ascontiguousarray(model["input"].T), np.ascontiguousarray(model["state"].T)
+    before, new, after = (np.empty((steps, HIDDEN, n), kind) for _ in range(3))
+    gates, fresh = np.empty((steps, 2 * HIDDEN, n), kind), np.empty((steps, HIDDEN, n), kind)
+    live = (x != start).astype(kind)
     for t in range(steps):
-        h = h * (x[t] != start)[:, None]
-        after, *parts = _step(model, x[t], h)
-        seen.append((h, *parts, after))
-        h = after
-    states = np.concatenate([s[-1] for s in seen])
-    miss = np.exp(_log_softmax(states @ model["output"] + model["bias"]))
-    miss[np.arange(len(miss)), y.ravel()] -= 1
-    miss /= len(miss)
-    pull = (miss @ model["output"].T).reshape(steps, n, HIDDEN)
-    given, state = np.empty((steps, n, 3 * HIDDEN), np.float32), np.zeros_like(model["state"])
-    back = np.zeros_like(h)
+        before[t] = h * live[t]
+        held = state @ before[t]
+        fresh[t] = held[2 * HIDDEN:]
+        gates[t], new[t], after[t] = _step(np.take(table, x[t], 1), held, before[t])
+        h = after[t]
+    miss = model["output"].T @ after
+    miss += model["bias"][:, None]
+    miss -= miss.max(1, keepdims=True)
+    np.exp(miss, out=miss)
+    miss /= miss.sum(1, keepdims=True) * x.size
+    each, every = np.arange(steps)[:, None], np.arange(n)
+    miss[each, y, every] -= 1 / x.size
+    pull = model["output"] @ miss
+    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
+    to_new = (1 - keep) * (1 - new * new)
+    to_keep = (before - new) * keep * (1 - keep)
+    to_reset = fresh * reset * (1 - reset)
+    given, back = np.empty((steps, 3 * HIDDEN, n), kind), np.zeros_like(h)
+    held = np.empty_like(given)
     for t in range(steps - 1, -1, -1):
-        before, keep, reset, fresh, new, _ = seen[t]
-        back = back + pull[t]
-        to_new = back * (1 - keep) * (1 - new**2)
-        to_keep = back * (before - new) * keep * (1 - keep)
-        to_reset = to_new * fresh * reset * (1 - reset)
-        given[t] = np.concatenate((to_keep, to_reset, to_new), 1)
-        held = np.concatenate((to_keep, to_reset, to_new * reset), 1)
-        state += before.T @ held
-        back = (back * keep + held @ model["state"].T) * (x[t] != start)[:, None]
-    which = np.zeros((x.size, len(model["input"])), np.float32)
-    which[np.arange(x.size), x.ravel()] = 1
-    return {"input": which.T @ given.reshape(x.size, -1), "state": state, "output": states.T @ miss,
-            "bias": miss.sum(0)}, h
-
-
-def train(texts: list[np.ndarray], classes: int, epochs: int = 2) -> dict[str, np.ndarray]:
-    """Fit by truncated backpropagation on texts laid end to end in parallel streams.
-
-    Each text starts from an empty state.  Without texts all classes stay equally likely.
+        back += pull[t]
+        own = given[t]
+        np.multiply(back, to_keep[t], out=own[:HIDDEN])
+        np.multiply(back, to_new[t], out=own[2 * HIDDEN:])
+        np.multiply(own[2 * HIDDEN:], to_reset[t], out=own[HIDDEN:2 * HIDDEN])
+        held[t, :2 * HIDDEN] = own[:2 * HIDDEN]
+        np.multiply(own[2 * HIDDEN:], reset[t], out=held[t, 2 * HIDDEN:])
+        back *= keep[t]
+        back += model["state"] @ held[t]
+        back *= live[t]
+    which = np.zeros((steps, len(model["input"]), n), kind)
+    which[each, x, every] = 1
+    return {"input": (which @ given.transpose(0, 2, 1)).sum(0), "state": (before @ held.transpose(0, 2, 1)).sum(0),
+            "output": (after @ miss.transpose(0, 2, 1)).sum(0), "bias": miss.sum((0, 2))}, h
+
+
+def train(model: dict[str, np.ndarray], texts: list[np.ndarray], rate: float = 0.01, last_rate: float = 0.001,
+          epochs: int = 1) -> dict[str, np.ndarray]:
+    """Go on fitting ``model`` by truncated backpropagation on texts laid end to end in parallel streams.
+
+    Each text starts from an empty state.  The fewer tokens there are, the fewer
+    streams share a step, so that few texts still make many steps.  Without texts the model stays as it is.
     """
-    model = new_model(classes)
     if not texts:
         return model
+    model = {k: v.copy() for k, v in model.items()}
+    classes = len(model["bias"])
     following = np.concatenate(texts)
-    given = np.concatenate([np.concatenate(([classes], t[:-1])) for t in texts])
-    width = max(1, min(STREAMS, len(following) // WINDOW))
+    given = np.concatenate([np.concatenate((np.array([classes], t.dtype), t[:-1])) for t in texts])
+    width = min(STREAMS, max(8, len(following) // (WINDOW * STEPS)), len(following))
     length = len(following) // width
-    x, y = (a[:width * length].reshape(width, length).T for a in (given, following))
+    x, y = (np.ascontiguousarray(a[:width * length].reshape(width, length).T) for a in (given, following))
     first, second = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
     step, total = 0, epochs * -(-length // WINDOW)
     for _ in range(epochs):
-        h = np.zeros((width, HIDDEN), np.float32)
+        h = np.zeros((HIDDEN, width), np.float32)
         for at in range(0, length, WINDOW):
             grads, h = _window_gradients(model, x[at:at + WINDOW], y[at:at + WINDOW], h, classes)
             step += 1
-            rate = 0.01 * (1 - 0.9 * step / total)
+            now = rate + (last_rate - rate) * step / total
             for k, g in grads.items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
-                model[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+                model[k] -= now * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
     return model
 
 
@@ -123,19 +141,7 @@ def log_likelihoods(model: dict[str, np.ndarray], texts: list[np.ndarray], toget
             chance = np.empty((steps, live), np.float32)
             every = np.arange(live)
             for t in range(steps):
-                x, state = np.take(given, last, 1), held @ h
-                gates, new = x[:2 * HIDDEN], state[2 * HIDDEN:]
-                gates += state[:2 * HIDDEN]
-                np.negative(gates, out=gates)
-                np.exp(gates, out=gates)
-                gates += 1
-                np.reciprocal(gates, out=gates)
-                new *= gates[HIDDEN:]
-                new += x[2 * HIDDEN:]
-                np.tanh(new, out=new)
-                h -= new
-                h *= gates[:HIDDEN]
-                h += new
+                h = _step(np.take(given, last, 1), held @ h, h)[2]
                 last = part[t]
                 scores = output @ h
                 scores += bias

@@ -260,16 +260,21 @@ def test_gru_gradients_match_differences():
     y = rng.integers(0, 5, (6, 3))
     x = np.concatenate((np.full((1, 3), 5), y[:-1]))
     x[3, 1] = 5  # a new text begins inside the window
-    start = np.zeros((3, gru.HIDDEN))
+    size = gru.HIDDEN
 
     def loss():
-        h, total = start, 0.0
+        h, total = np.zeros((3, size)), 0.0
         for t in range(6):
-            h = gru._step(model, x[t], h * (x[t] != 5)[:, None])[0]
-            total -= gru._log_softmax(h @ model["output"] + model["bias"])[np.arange(3), y[t]].sum()
+            h = h * (x[t] != 5)[:, None]
+            given, held = model["input"][x[t]], h @ model["state"]
+            keep, reset = (1 / (1 + np.exp(-(given + held)[:, i * size:(i + 1) * size])) for i in (0, 1))
+            new = np.tanh(given[:, 2 * size:] + reset * held[:, 2 * size:])
+            h = keep * h + (1 - keep) * new
+            scores = h @ model["output"] + model["bias"]
+            total -= (scores[np.arange(3), y[t]] - np.log(np.exp(scores).sum(1))).sum()
         return total / y.size
 
-    for name, gradient in gru._window_gradients(model, x, y, start, 5)[0].items():
+    for name, gradient in gru._window_gradients(model, x, y, np.zeros((size, 3)), 5)[0].items():
         at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         model[name][at] += 1e-4
         high = loss()
@@ -280,7 +285,7 @@ def test_gru_gradients_match_differences():
 
 def test_gru_learns_and_carries_its_state():
     texts = [np.array([0, 1, 2, 3] * 30), np.array([3, 2, 1, 0] * 20)] * 40
-    model = gru.train(texts, 4, epochs=300)
+    model = gru.train(gru.new_model(4), texts, epochs=300)
     found = gru.log_likelihoods(model, [texts[0], texts[1], np.array([2])], together=2)
     assert found[0] / 120 > -0.2 and found[1] / 80 > -0.2
     assert gru.log_likelihoods(model, [texts[0]])[0] == pytest.approx(found[0], rel=1e-4)
@@ -307,13 +312,15 @@ def test_language_model_counts(docs, monkeypatch, frequent):
 def test_word_shares_add_up_to_one():
     top = [(b"the", 50), (b"of", 30), *((f"w{i}en".encode(), 9) for i in range(60))]
     tails = [(b"en", 12, 5), (b"th", 3, 3)]
-    classes = language_model.build_classes(top, tails, 7, [[b"the", b"w1en"], [b"of", b"xxth"]])
+    frequent = {w: i for i, (w, _) in enumerate(top)}
+    by_kind = np.random.default_rng(2).integers(0, 9, (len(top) + language_model.ENDINGS, language_model.KINDS))
+    classes = language_model.build_classes(np.array([n for _, n in top]), tails, 7, by_kind)
     shares = np.zeros(len(classes.size_log))
     for word, n in top:
-        shares[classes.encode([word])[0][0]] += n + 1
+        shares[classes.of(language_model.number_words([word], frequent))[0]] += n + 1
     for ending, n, kinds in tails:
-        shares[classes.endings[ending]] += n + kinds
-    shares[classes.other:classes.other + language_model.KINDS] += 1
+        shares[classes.of(language_model.number_words([b"xx" + ending], frequent))[0]] += n + kinds
+    shares[-1 - language_model.KINDS:-1] += 1
     shares[-1] = 8
     used = shares > 0
     assert np.allclose(np.log10(shares[used]), classes.size_log[used])
