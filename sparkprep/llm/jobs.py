@@ -46,7 +46,7 @@ def benchmark_overlap_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, from profiles fitted on three of four labelled ones."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 4) == 2)
-    profiles = language_id.fit_on_labelled(docs.filter("not held_out"))
+    profiles = language_id.fit_profiles(docs.filter("not held_out"))
     return language_id.predict_language(docs, profiles).select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
 

@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkprep.llm.common import bounded_sample
-
 #: N-grams in a profile, and the distance of an n-gram that a profile lacks.
 PROFILE_SIZE = 400
-#: Labelled documents that the profiles are fitted on, at most.
-FIT_ROWS = 40_000
+#: N-grams that a task holds before it counts them.
+HELD = 4_000_000
 UNKNOWN = "und"
 
 
@@ -59,14 +57,24 @@ def fit_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     driver.  Rows without a label or without letters teach nothing.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[np.ndarray]] = {}
+        waiting = 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for lang, grams in held.items():
+                keys, n = np.unique(np.concatenate(grams), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(keys), "gram": keys, "n": n})
+            held.clear()
+
         for batch in batches:
-            texts, langs = batch.column("text"), batch.column("lang").to_pylist()
-            for lang in sorted(set(langs)):
-                rows = [i for i, x in enumerate(langs) if x == lang]
-                for at in range(0, len(rows), 500):
-                    keys, n = np.unique(np.concatenate([ngrams(texts[i].as_py()) for i in rows[at:at + 500]]),
-                                        return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"lang": [lang] * len(keys), "gram": keys, "n": n})
+            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist(), strict=True):
+                grams = ngrams(text.as_py())
+                held.setdefault(lang, []).append(grams)
+                waiting += len(grams)
+                if waiting >= HELD:
+                    yield from flush()
+                    waiting = 0
+        yield from flush()
 
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = (labelled.mapInArrow(count, "lang string, gram long, n long")
@@ -118,25 +126,28 @@ def predict_language(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: s
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, profiles: dict[str, np.ndarray], id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text",
+                    lang_col: str = "lang", languages: set[str] | None = None) -> DataFrame:
     """``docs`` without the rows whose text has no recognisable language.
 
+    With ``languages``, texts found to be in any other language go too.  Rows
+    without a label in ``lang_col`` get the language found; given labels stay.
     Without profiles, only null texts and texts without a letter are dropped.
     """
     size = PROFILE_SIZE
     tables = {lang: (np.sort(grams), np.argsort(grams)) for lang, grams in sorted(profiles.items())}
+    place = docs.columns.index(lang_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [identify(text.as_py(), tables, size)[0] != UNKNOWN if tables else len(ngrams(text.as_py())) > 0
-                    for text in batch.column(text_col)]
+            texts, labels = batch.column(text_col), batch.column(place)
+            if tables:
+                found = [identify(text.as_py(), tables, size)[0] for text in texts]
+                keep = [x != UNKNOWN and (languages is None or x in languages) for x in found]
+                filled = [f if x is None else x for x, f in zip(labels.to_pylist(), found, strict=True)]
+                batch = batch.set_column(place, batch.schema.field(place), pa.array(filled, labels.type))
+            else:
+                keep = [len(ngrams(text.as_py())) > 0 for text in texts]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
-
-
-def fit_on_labelled(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang",
-                    rows: int = FIT_ROWS) -> dict[str, np.ndarray]:
-    """Profiles fitted on at most about ``rows`` labelled documents."""
-    return fit_profiles(bounded_sample(docs.filter(F.col(lang_col).isNotNull()), id_col, rows), lang_col=lang_col)

@@ -49,6 +49,8 @@ MARKERS = 100
 TURNS = 4
 #: Tokens that a task trains on at a time.
 BLOCK_TOKENS = 2_000_000
+#: Tokens that a task should have in a turn at least; small corpora are trained on by fewer tasks.
+TASK_TOKENS = 200_000
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -261,7 +263,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     numbered = materialise(_number_texts(rows, {w: i for i, w in enumerate(found["word"].to_pylist())}), "numbered")
     counts = found["n"].to_numpy()
     size = len(counts) + ENDINGS
-    lessons = numbered.filter("learn")
+    lessons = numbered.filter("learn").coalesce(1 + n_train // (TURNS * TASK_TOKENS))
     by_kind = _count_by_kind(lessons, _kinds(lessons), size) if ends else np.zeros((size, KINDS))
     classes = build_classes(counts, tails, ends, by_kind)
     model = _train(lessons, classes)

@@ -211,16 +211,47 @@ def test_language(spark):
     rows = [(i, " ".join("".join(dice.choices(SYLLABLES[l], k=3)) for _ in range(30)), l, "s")
             for i in range(60) for l in [("xx", "yy")[i % 2]]]
     docs = documents(spark, rows)
-    profiles = language_id.fit_on_labelled(docs.filter("doc_id < 40"))
+    profiles = language_id.fit_profiles(docs.filter("doc_id < 40"))
     probe = documents(spark, rows[40:] + [(90, None, "xx", "s"), (91, "12 34", "xx", "s"), (92, "", None, None)])
     found = {r.doc_id: r for r in language_id.predict_language(probe, profiles).collect()}
     assert all(found[i].lang_pred == l for i, _, l, _ in rows[40:])
     assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (90, 91, 92))
     kept = language_id.keep_identified(probe, profiles)
     assert kept.columns == probe.columns and kept.count() == 20
+    assert language_id.keep_identified(probe, profiles, languages={"yy"}).count() == 10
     assert {r.lang_pred for r in language_id.predict_language(probe, {}).collect()} == {"und"}
 
 
+def test_language_agrees_with_plain_distances(spark):
+    """Profiles and predictions equal those counted letter by letter."""
+    def grams(text):
+        text = " " + "".join(c if c.isalpha() else " " for c in text.lower()) + " "
+        text = " ".join(["", *text.split(), ""])
+        found = collections.Counter(text[i:i + n] for n in (1, 2, 3) for i in range(len(text) - n + 1))
+        del found[" "]
+        return found
+
+    def order(found):  # ties by the packed code of the n-gram
+        return sorted(found, key=lambda g: (-found[g], sum(ord(c) << 21 * i for i, c in enumerate(reversed(g)))))[:400]
+
+    dice = random.Random(8)
+    rows = [(i, " ".join("".join(dice.choices(SYLLABLES[l] + ("la", "\u00d6n", "-"), k=3)) for _ in range(dice.randint(1, 9))), l, "s")
+            for i in range(80) for l in [("xx", "yy")[i % 2]]]
+    totals = {l: collections.Counter() for l in SYLLABLES}
+    for _, text, l, _ in rows[:60]:
+        totals[l].update(grams(text))
+    profiles = {l: {g: i for i, g in enumerate(order(c))} for l, c in totals.items()}
+    docs = documents(spark, rows)
+    found = language_id.predict_language(docs, language_id.fit_profiles(docs.filter("doc_id < 60")))
+    scores = {r.doc_id: (r.lang_pred, r.score) for r in found.collect()}
+    for i, text, _, _ in rows:
+        own = order(grams(text))
+        near = {l: 1 - np.mean([min(abs(p[g] - k), 400) if g in p else 400 for k, g in enumerate(own)]) / 400
+                for l, p in profiles.items()}
+        best = max(sorted(near), key=near.get)
+        assert scores[i][0] == best and scores[i][1] == pytest.approx(near[best])
+
+
 def test_quality_gradients_match_differences():
     rng = np.random.default_rng(0)
     rows, starts, labels = rng.random((9, quality.FEATURES)), np.array([0, 2, 3]), np.array([1.0, 0.0, 1.0])
@@ -436,7 +467,7 @@ def test_empty_tables(spark, tmp_path):
     warc.write_archives(pages, str(tmp_path / "none"), "2026-01-01 00:00:00")
     results = [exact_dedup.copy_groups(none), near_dedup.near_groups(none), mixing.mix(none), mixing.mixed(none),
                decontaminate.contamination(none, benchmark), quality.score_quality(none, quality.fit_quality(none, labels)),
-               language_id.predict_language(none, language_id.fit_on_labelled(none)),
+               language_id.predict_language(none, language_id.fit_profiles(none)),
                language_model.score_texts(none, F.lit(True)), token_counts.section_tokens(none, token_counts.read_ranks()),
                main_text.extract_main_text(pages, main_text.fit_main_text(pages)),
                warc.merge_index(warc.read_index(spark, str(tmp_path / "none")))]

@@ -32,3 +32,11 @@ def test_documents_without_any_language_label_stay(spark):
     rows = [(1, "plain words", None), (2, "12 34 !", None), (3, None, None), (4, "\u6587\u5b57", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()) == [1, 4]
+
+
+def test_missing_labels_are_filled_with_the_language_found(spark):
+    rows = [(1, "der hund und die katze schlafen", "de"), (2, "the dog and the cat are sleeping", "en"),
+            (3, "die katze und der hund", None), (4, "the cat and the dog", None), (5, None, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert found == {1: "de", 2: "en", 3: "de", 4: "en"}
