@@ -15,8 +15,8 @@ from sparkprep.session import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no language: null, or without a letter."""
-    return language_id.keep_identified(docs, language_id.fit_on_labelled(docs))
+    """Drop texts in no language (null, or without a letter); the others get a language where ``lang`` is missing."""
+    return language_id.keep_identified(docs, language_id.fit_profiles(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
