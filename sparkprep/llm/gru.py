@@ -9,7 +9,7 @@ HIDDEN = 24
 WINDOW = 32
 STREAMS = 128
 #: Steps that a training run on few texts should still make.
-STEPS = 300
+STEPS = 100
 
 
 def new_model(classes: int, seed: int = 3) -> dict[str, np.ndarray]:

@@ -223,12 +223,13 @@ def _train(numbered: DataFrame, classes: Classes) -> dict[str, np.ndarray]:
 
 
 def _least_frequent(vocabulary: DataFrame) -> int:
-    """The smallest count that at most ``FREQUENT`` words reach.
+    """The smallest count, from two on, that at most ``FREQUENT`` words reach.
 
-    Read from how many words have each count, of which there are few.
+    Words that occur once stay outside: from them the network learns where new
+    words stand.  Read from how many words have each count, of which there are few.
     """
     total, least = 0, 1 << 62
-    for row in vocabulary.groupBy("n").agg(F.count(F.lit(1)).alias("kinds")).orderBy(F.desc("n")).toLocalIterator():
+    for row in vocabulary.filter("n > 1").groupBy("n").agg(F.count(F.lit(1)).alias("kinds")).orderBy(F.desc("n")).toLocalIterator():
         total += row.kinds
         if total > FREQUENT:
             break
