@@ -27,8 +27,6 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +46,7 @@ MARKERS = 100
 #: Turns after which weights are averaged; each trains on its own share of the documents.
 TURNS = 4
 #: Tokens that a task trains on at a time.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 #: Tokens that a task should have in a turn at least; small corpora are trained on by fewer tasks.
 TASK_TOKENS = 200_000
 
@@ -58,7 +56,7 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-def count_words(docs: DataFrame, text_col: str = "text", held: int = 500_000) -> DataFrame:
+def count_words(docs: DataFrame, text_col: str = "text", held: int = 250_000) -> DataFrame:
     """How often each ``word`` (UTF-8) occurs; tasks add up their own counts first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
@@ -92,8 +90,8 @@ def _number_texts(docs: DataFrame, frequent: dict[bytes, int]) -> DataFrame:
     """``docs`` (id, text, learn, turn) with word numbers in place of texts, and the words outside the vocabulary."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 numbers, others = [], []
                 for text in part.column("text"):
                     text = words(text.as_py())
@@ -123,6 +121,9 @@ def _markers(texts: list[np.ndarray]) -> np.ndarray:
 
 def _kinds(numbered: DataFrame) -> np.ndarray:
     """Centres of the kinds of documents, from all rows of ``numbered``, of which there must be one."""
+    from pyspark.ml.clustering import KMeans  # here, so that tasks need not load it
+    from pyspark.ml.functions import array_to_vector
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -273,8 +274,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 5000):
-                part = batch.slice(at, 5000)
+            for at in range(0, batch.num_rows, 2000):
+                part = batch.slice(at, 2000)
                 texts = _numbers(part.column("numbers"))
                 coded = [classes.of(t) for t in texts]
                 seen = [int((t < len(counts)).sum()) + (ends > 0) for t in texts]
