@@ -3,12 +3,15 @@
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sparkprep.functions.normality import shapiro_test
 from sparkprep.operators import catalog, impute, merge, outliers, profile, scale, text
 from sparkprep.sources import images
+from tests.helpers import assert_same_bag, rows_of
 
 
 def rows(df, *cols):
@@ -225,6 +228,40 @@ def _ranges_of(spark, df):
     return kept.call_args.args[0].select(F.col("__b").alias("b"))
 
 
+def test_fills_agree_with_brute_force_over_ranges_and_batches(spark):
+    """Short and long series, long gaps and series without a value, whatever the ranges and Arrow batches cut."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for k, n in ((None, 40), (1, 900), (2, 1), (3, 60), (4, 300), (5, 2)):
+        gaps = rng.random(n) < (1.0 if k == 3 else 0.7)
+        gaps[n // 3:n // 2] = True
+        rows += [(k, t, None if gap else float(rng.integers(1000)), None if gap or t % 3 else f"s{t}") for t, gap in enumerate(gaps)]
+    df = spark.createDataFrame(rows, "k int, t int, v double, s string")
+    pdf = pd.DataFrame(rows, columns=["k", "t", "v", "s"]).fillna({"k": -1})
+    by = pdf.groupby("k", group_keys=False)
+    pdf["v"] = by["v"].apply(lambda x: x.astype(float).interpolate(limit_direction="both"))
+    ahead = by["s"].ffill()
+    for backward in (False, True):
+        pdf["w"] = ahead.fillna(pdf.assign(s=pdf["s"]).groupby("k")["s"].bfill()) if backward else ahead
+        wanted = rows_of(pdf[["k", "t", "v", "w"]].itertuples(index=False))
+        for ranges, batch in ((1, 7), (9, 50), (40, 10_000)):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+            try:
+                out = impute.fill_along(df, ["v"], ["s"], ["t"], ["k"], backward=backward, ranges=ranges)
+                got = rows_of(out.select(F.coalesce("k", F.lit(-1)).cast("double"), "t", "v", "s").collect())
+            finally:
+                spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+            assert_same_bag(got, wanted)
+
+
+def test_filled_rows_are_shuffled_once(spark):
+    """After the sort into ranges only the small table of carried values moves."""
+    df = spark.createDataFrame([(1, 1, 1.0), (1, 2, None), (1, 3, 3.0)], "k int, t int, v double")
+    plan = impute.interpolate(df, ["v"], ["t"], ["k"])._jdf.queryExecution().executedPlan().toString()
+    rows = plan[:plan.index("BroadcastExchange")]
+    assert "Scan parquet" in rows and "hashpartitioning" not in rows and "Window" not in rows
+
+
 def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys, tmp_path):
     from sparkprep.__main__ import main
     main(["--list"])
