@@ -2,7 +2,7 @@
 
 The covariance matrix has a size fixed by the number of features d, not by
 the rows.  It is accumulated in Arrow batches: every partition computes its
-own X'X, column sums and count with numpy, emits them in row blocks, and a
+own X'X, column sums and count with numpy, a few rows at a time, emits them in row blocks, and a
 grouped sum per block adds the partitions up; only the d x d result reaches
 the driver, where a symmetric eigendecomposition gives the leading
 components.  Components are signed so that each one's entry of largest
@@ -10,19 +10,34 @@ magnitude is positive (the first such entry on ties), and rows are projected
 after centring, again in Arrow batches with a broadcast (d x k) matrix.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BLOCK_ROWS = 256
+#: Rows of X'X that are added up together.
+BLOCK_ROWS = 64
+#: Data rows that a task turns into doubles at once; an Arrow batch may hold 10,000.
+SLICE = 256
 
 _PARTIAL = T.StructType([T.StructField("task", T.IntegerType()), T.StructField("block", T.IntegerType()),
                          T.StructField("n", T.LongType()), T.StructField("data", T.BinaryType())])
 
 
+def _slices(batches: Iterator[pa.RecordBatch], array_col: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Few rows at a time, with their arrays as a matrix of doubles."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            part = batch.slice(start, SLICE)
+            flat = part.column(array_col).flatten().to_numpy(zero_copy_only=False)
+            yield part, flat.astype(float).reshape(len(part), -1)
+
+
 def covariance(df: DataFrame, array_col: str, d: int, fan_in: int = 32) -> tuple[np.ndarray, np.ndarray, int]:
     """(column means, sample covariance, row count) of a length-d array column.
 
@@ -37,15 +52,15 @@ def covariance(df: DataFrame, array_col: str, d: int, fan_in: int = 32) -> tuple
         gram = np.zeros((d, d))
         sums = np.zeros(d)
         n = 0
-        for pdf in batches:
-            if len(pdf):
-                x = np.stack([np.asarray(a, dtype=float) for a in pdf[array_col]])
-                gram += x.T @ x
-                sums += x.sum(axis=0)
-                n += len(x)
-        rows = [(task, b, n, gram[b * BLOCK_ROWS:(b + 1) * BLOCK_ROWS].tobytes()) for b in range(blocks)]
-        rows.append((task, blocks, n, sums.tobytes()))
-        yield pd.DataFrame(rows, columns=["task", "block", "n", "data"])
+        for _, x in _slices(batches, array_col):
+            for top in range(0, d, BLOCK_ROWS):
+                gram[top:top + BLOCK_ROWS] += x[:, top:top + BLOCK_ROWS].T @ x
+            sums += x.sum(axis=0)
+            n += len(x)
+        for b in range(blocks + 1):
+            data = sums if b == blocks else gram[b * BLOCK_ROWS:(b + 1) * BLOCK_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array([task], pa.int32()), pa.array([b], pa.int32()), pa.array([n], pa.int64()),
+                                              pa.array([data.tobytes()], pa.binary())], _PARTIAL.names)
 
     def add(pdf: pd.DataFrame) -> pd.DataFrame:
         total = None
@@ -57,7 +72,7 @@ def covariance(df: DataFrame, array_col: str, d: int, fan_in: int = 32) -> tuple
 
     rows = df.select(array_col)
     tasks = rows.rdd.getNumPartitions()
-    sums = rows.mapInPandas(partial, _PARTIAL)
+    sums = rows.mapInArrow(partial, _PARTIAL)
     while tasks > 0:
         sums = sums.withColumn("task", F.floor(F.col("task") / fan_in).cast("int"))
         sums = sums.groupBy("task", "block").applyInPandas(add, _PARTIAL)
@@ -92,16 +107,12 @@ def project(df: DataFrame, array_col: str, mean: np.ndarray, pc: np.ndarray, kee
 
     def run(batches):
         m, p = bc.value
-        for pdf in batches:
-            res = pd.DataFrame({c: pdf[c] for c in keep})
-            if len(pdf):
-                x = np.stack([np.asarray(a, dtype=float) for a in pdf[array_col]])
-                res[out] = list((x - m) @ p)
-            else:
-                res[out] = []
-            yield res
-
-    return df.select(*keep, array_col).mapInPandas(run, schema)
+        for part, x in _slices(batches, array_col):
+            values = (x - m) @ p
+            ends = np.arange(len(part) + 1, dtype=np.int32) * p.shape[1]
+            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], pa.ListArray.from_arrays(ends, values.ravel())], [*keep, out])
+
+    return df.select(*keep, array_col).mapInArrow(run, schema)
 
 
 def reduce_dimensions(df: DataFrame, array_col: str, k: int, keep: list, length: int) -> DataFrame:

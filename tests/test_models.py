@@ -197,3 +197,15 @@ def test_quantiles_of_few_values(spark):
     for n in (1, 2, 3, 10, 11):
         own = df.where(F.col("g") == n)
         assert np.allclose(column_quantiles(own, {"v": F.col("v")}, probs, {"v": n})["v"], expected[n])
+
+
+def test_components_take_a_few_rows_at_a_time():
+    """An Arrow batch of many images never becomes one matrix of doubles."""
+    import pyarrow as pa
+
+    from sparkprep.operators import reduce
+
+    batch = pa.RecordBatch.from_pydict({"p": [[i, 2 * i] for i in range(1000)]})
+    parts = [x for _, x in reduce._slices(iter([batch]), "p")]
+    assert max(map(len, parts)) <= reduce.SLICE < 1000
+    assert np.array_equal(np.concatenate(parts), [[i, 2.0 * i] for i in range(1000)])
