@@ -209,3 +209,14 @@ def test_components_take_a_few_rows_at_a_time():
     parts = [x for _, x in reduce._slices(iter([batch]), "p")]
     assert max(map(len, parts)) <= reduce.SLICE < 1000
     assert np.array_equal(np.concatenate(parts), [[i, 2.0 * i] for i in range(1000)])
+
+
+def test_series_are_spread_over_all_shuffle_partitions(spark):
+    """More series need more partitions, not larger ones."""
+    from sparkprep.functions.ordered import spread
+
+    spark.conf.set("spark.sql.shuffle.partitions", "31")
+    try:
+        assert spread(spark.range(100), "id").rdd.getNumPartitions() == 31
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
