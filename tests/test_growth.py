@@ -3,8 +3,9 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from sparkprep.operators.stl import decompose_hourly, stl
+from sparkprep.operators.stl import decompose_hourly, seasonal_limits, stl
 
 
 def plan_of(df) -> str:
@@ -22,6 +23,20 @@ def waves():
     return pd.DataFrame({"k": 1, "t": pd.to_datetime(hours * 3600 + 60, unit="s", utc=True), "h": hours, "x": x})
 
 
+def test_seasonal_limits_flag_the_rows_that_all_residuals_would(spark, waves):
+    means = waves.groupby("h").x.mean()
+    trend, season, _ = stl(np.interp(np.arange(240), means.index, means))
+    resid = waves.x - (trend + season)[waves.h]
+    want = sorted(waves.x[resid.abs() > 3 * resid.std()])
+    assert len(want) >= 2
+
+    rows = spark.createDataFrame(waves)
+    limits = seasonal_limits(rows, "k", "t", ["x"]).withColumnRenamed("hour", "h")
+    assert limits.count() < 20  # hours without a far value are not sent back to the rows
+    got = rows.join(limits, ["k", "h"]).where(F.abs(F.col("x") - F.col("x_fit")) > F.col("x_far"))
+    assert sorted(r.x for r in got.collect()) == pytest.approx(want)
+
+
 def test_hourly_grid_is_not_shuffled_before_the_decomposition(spark, waves):
     parts = decompose_hourly(spark.createDataFrame(waves), "k", "t", "x", "1970-01-01 00:00:00", "1970-01-10 23:00:00")
     assert "Window" not in plan_of(parts) and "Join" not in plan_of(parts)
