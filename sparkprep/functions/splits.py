@@ -1,0 +1,34 @@
+"""The best way through one run of characters, given its candidate words.
+
+This module imports nothing, which keeps the workers that run it small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+
+def best_split(starts: Sequence[int], words: Sequence[str], weights: Sequence[float],
+               wins: Sequence[bool]) -> list[str]:
+    """The best way through one run, given each candidate word and where it starts.
+
+    Most characters in winning words come first, then fewest such words, then the
+    largest sum of weights, then the longer first word.  One backward pass.
+    """
+    at: dict[int, list[int]] = {}
+    for k, i in enumerate(starts):
+        at.setdefault(i, []).append(k)
+    end = len(at)
+    best: list = [None] * end + [(0, 0, 0.0, 0, -1)]
+    for i in range(end - 1, -1, -1):
+        options = []
+        for k in at[i]:
+            size = len(words[k])
+            covered, count, total, *_ = best[i + size]
+            options.append((covered + size * wins[k], count - wins[k], weights[k] + total, size, k))
+        best[i] = max(options)
+    split, i = [], 0
+    while i < end:
+        split.append(words[best[i][4]])
+        i += best[i][3]
+    return split

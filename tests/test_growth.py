@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sparkprep.operators import text
 from sparkprep.operators.stl import decompose_hourly, seasonal_limits, stl
 
 
@@ -45,3 +46,11 @@ def test_hourly_grid_is_not_shuffled_before_the_decomposition(spark, waves):
     trend, season, _ = stl(np.interp(np.arange(240), means.index, means))
     assert np.allclose(got.trend, trend) and np.allclose(got.seasonal, season)
     assert np.allclose(got.value, got.trend + got.seasonal + got.resid)
+
+
+def test_runs_reach_the_split_search_in_small_batches(spark):
+    docs = spark.createDataFrame([(1, "中文字 ab")], "doc_id long, text string")
+    words = spark.createDataFrame([("中文", 5)], "word string, freq long")
+    tokens = text.tokenize(docs, words)
+    assert "BatchEvalPython" in plan_of(tokens) and "ArrowEvalPython" not in plan_of(tokens)
+    assert [r.token for r in tokens.orderBy("pos").collect()] == ["中文", "字", "ab"]
