@@ -25,10 +25,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.columns import present
+from sparkprep.functions.columns import col, present
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -99,9 +99,10 @@ def _upsert_writer(output: str):
 def latest(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
     """Each key's row from the most recent micro-batch of an upsert log."""
     log = spark.read.parquet(output)
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    newest = log.withColumn("__last", F.max("batch_id").over(part)).where(F.col("batch_id") == F.col("__last"))
-    return newest.drop("__last", "attempt", "batch_id").dropDuplicates(keys or None)
+    kept = [c for c in log.columns if c not in ("batch_id", "attempt")]
+    # attempts of one batch hold the same rows, so every column comes from the same version
+    newest = log.groupBy(*keys).agg(*[F.max_by(col(c), "batch_id").alias(c) for c in kept if c not in keys])
+    return newest.select(*map(col, kept))
 
 
 def hourly_stats(stream: DataFrame, output: str, checkpoint: str, key: str = "sensor_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators import text
 from sparkprep.operators.stl import decompose_hourly, seasonal_limits, stl
+from sparkprep.streaming.readings import latest
 
 
 def plan_of(df) -> str:
@@ -54,3 +55,11 @@ def test_runs_reach_the_split_search_in_small_batches(spark):
     tokens = text.tokenize(docs, words)
     assert "BatchEvalPython" in plan_of(tokens) and "ArrowEvalPython" not in plan_of(tokens)
     assert [r.token for r in tokens.orderBy("pos").collect()] == ["中文", "字", "ab"]
+
+
+def test_latest_versions_are_found_without_sorting_the_log(spark, tmp_path):
+    for batch, attempt, rows in ((0, "a", [(1, 5, 2.0), (2, 1, 1.0)]), (1, "b", [(1, 6, None)]), (1, "c", [(1, 6, None)])):
+        spark.createDataFrame(rows, "k long, n long, m double").write.parquet(f"{tmp_path}/log/batch_id={batch}/attempt={attempt}")
+    newest = latest(spark, f"{tmp_path}/log", ["k"])
+    assert "Window" not in plan_of(newest) and "Sort" not in plan_of(newest)
+    assert sorted(map(tuple, newest.collect())) == [(1, 6, None), (2, 1, 1.0)]
