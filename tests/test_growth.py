@@ -2,10 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sparkprep.operators.stl import decompose_hourly, seasonal_limits, stl
+from sparkprep.operators.text import _split_runs, segment_han
 from sparkprep.streaming.readings import latest
 
 
@@ -54,3 +56,19 @@ def test_latest_versions_are_found_without_sorting_the_log(spark, tmp_path):
     newest = latest(spark, f"{tmp_path}/log", ["k"])
     assert "Window" not in plan_of(newest) and "Sort" not in plan_of(newest)
     assert sorted(map(tuple, newest.collect())) == [(1, 6, None), (2, 1, 1.0)]
+
+
+def test_runs_are_split_once_and_a_few_at_a_time(spark):
+    """Made-up runs, the first one much longer than a block."""
+    runs = spark.createDataFrame([(d, 0, "甲乙丙" * (1 if d else 400)) for d in range(200)], "doc_id long, run_idx int, run string")
+    words = spark.createDataFrame([("甲乙", 9), ("乙丙", 5)], "word string, freq long")
+    tokens = segment_han(runs.coalesce(1), words, 2)
+    assert plan_of(tokens).count("MapInArrow") == 1 and "ArrowEvalPython" not in plan_of(tokens)
+    got = tokens.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("r", "token"))).alias("t"))
+    assert {r.doc_id: [t.token for t in r.t] for r in got.collect()} == {d: ["甲乙", "丙"] * (1 if d else 400) for d in range(200)}
+
+    parts = _split_runs(iter([pa.RecordBatch.from_pydict({
+        "doc_id": list(range(500)), "run_idx": [0] * 500, "i": [[0, 0, 1]] * 500, "cand": [["甲", "甲乙", "乙"]] * 500,
+        "w": [[0.0, 2.0, 0.0]] * 500, "wins": [[False] * 3] * 500})]))
+    sizes = [len(b) for b in parts]
+    assert sum(sizes) == 500 and max(sizes) < 100
