@@ -1,5 +1,7 @@
 """Steps whose memory or shuffled data must not outgrow their input."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators.stl import decompose_hourly, seasonal_limits, stl
 from sparkprep.operators.text import _split_runs, segment_han
+from sparkprep.sources.json_tables import read_json, write_json
 from sparkprep.streaming.readings import latest
 
 
@@ -72,3 +75,12 @@ def test_runs_are_split_once_and_a_few_at_a_time(spark):
         "w": [[0.0, 2.0, 0.0]] * 500, "wins": [[False] * 3] * 500})]))
     sizes = [len(b) for b in parts]
     assert sum(sizes) == 500 and max(sizes) < 100
+
+
+def test_compressed_json_exports_read_back_the_same(spark, tmp_path):
+    rows = spark.range(5000).select("id", F.when(F.col("id") % 3 > 0, F.col("id") / 7).alias("x"), F.timestamp_seconds("id").alias("t"))
+    plain, small = (write_json(rows.coalesce(1), str(tmp_path / c), compression=c) for c in ("none", "gzip"))
+    size = {p: sum(f.stat().st_size for f in Path(p).glob("part-*")) for p in (plain, small)}
+    assert size[small] * 3 < size[plain]
+    back = read_json(spark, small, rows.schema)
+    assert back.count() == 5000 and back.exceptAll(rows).isEmpty()
