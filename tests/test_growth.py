@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkprep.operators.stl import decompose_hourly, seasonal_limits, stl
 from sparkprep.operators.text import _split_runs, segment_han
+from sparkprep.plans.catalogued import clean_catalogued
 from sparkprep.sources.json_tables import read_json, write_json
 from sparkprep.streaming.readings import latest
 
@@ -84,3 +85,17 @@ def test_compressed_json_exports_read_back_the_same(spark, tmp_path):
     assert size[small] * 3 < size[plain]
     back = read_json(spark, small, rows.schema)
     assert back.count() == 5000 and back.exceptAll(rows).isEmpty()
+
+
+def test_the_log_of_many_sheets_does_not_read_their_cells_again(spark, tmp_path):
+    """Two made-up sheets, one with a sparse column and a far value."""
+    cells = [(f, r, c, v) for f in (1, 2) for r in range(40)
+             for c, v in (("id", str(r)), ("x", "900" if (f, r) == (1, 7) else str(r % 5)), ("rare", "1" if r < 5 else None))]
+    spark.createDataFrame(cells, "file_id long, row_no int, col_name string, value string").write.parquet(f"{tmp_path}/cells")
+    catalog = spark.createDataFrame([(f, "structure_data", "cross_sectional_data") for f in (1, 2)], "file_id long, category string, subcategory string")
+    listing = spark.createDataFrame([(1, "id", None), (2, "id", None)], "file_id long, id_field string, time_field string")
+    cleaned, log = clean_catalogued(catalog, listing, spark.read.parquet(f"{tmp_path}/cells"))
+    assert not [f for df in (cleaned, log) for f in df.inputFiles() if str(tmp_path) in f]
+    assert {(r.file_id, r.col_name) for r in log.where("action = 'drop'").collect()} == {(1, "rare"), (2, "rare")}
+    assert [(r.file_id, r.col_name) for r in log.where("stage = 'outliers'").collect()] == [(1, "x")]
+    assert cleaned.count() == 2 * 2 * 40
